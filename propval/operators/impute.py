@@ -161,7 +161,7 @@ def impute_areas(df: DataFrame, drop_missing: bool = True, fit_on: DataFrame | N
         ).drop("_mt")
     out = out.withColumn("surface_covered", F.coalesce(F.col("surface_covered"), F.col("surface_total")))
     if use_means:
-        src = fit_on if fit_on is not None else df
+        src = fit_on.withColumn("surface_covered", F.coalesce(sc, st)) if fit_on is not None else out
         means_c = src.where(F.col("rooms").isNotNull()).groupBy("rooms").agg(F.avg("surface_covered").alias("_mc"))
         out = out.join(fitted(means_c), "rooms", "left").withColumn(
             "surface_covered", F.coalesce(F.col("surface_covered"), F.col("_mc"))
