@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +28,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Long chains of aggregate-and-join-back steps repeat their input plan; a
     reliable checkpoint keeps the plan short and survives executor loss.
-    Without a configured checkpoint folder the frame is returned unchanged.
+    Without a configured checkpoint folder the frame is persisted instead
+    (memory and disk); lost blocks are then recomputed from the lineage.
     """
     if checkpoint_dir(df.sparkSession) is None:
-        return df
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     return df.checkpoint(eager=True)
 
 
