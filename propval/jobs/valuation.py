@@ -217,3 +217,12 @@ def compare_predictions(ours: DataFrame, peer: DataFrame) -> DataFrame:
 def compare_with_peer(spark: SparkSession, base_dir: str) -> DataFrame:
     """The house run's predictions against the peer predictions, per id and overall."""
     return compare_predictions(house_valuation(spark, base_dir), tables.peer_predictions(spark, base_dir))
+
+
+def segment_feature_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """House table and pooled apartment and parking table of the donor-based segment run."""
+    from propval.plans.segments import segment_tables
+
+    return segment_tables(
+        tables.listings(spark, base_dir), tables.score_listings(spark, base_dir), tables.listing_patches(spark, base_dir)
+    )
