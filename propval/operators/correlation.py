@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -149,13 +150,48 @@ def kendall(df: DataFrame, a: str, b: str) -> tuple[int, float | None]:
 METHODS = {"pearson": pearson, "spearman": spearman, "kendall": kendall}
 
 
+def pearson_all(df: DataFrame, pairs) -> dict:
+    """``{(a, b): (n, r)}`` for every pair in one aggregate over pairwise-complete rows."""
+    aggs = []
+    for i, (a, b) in enumerate(pairs):
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
+        aggs.append(F.count_if(both).alias(f"n{i}"))
+        aggs.append(F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb)).alias(f"r{i}"))
+    row = df.agg(*aggs).first()
+    out = {}
+    for i, pair in enumerate(pairs):
+        n = int(row[f"n{i}"])
+        out[pair] = (n, row[f"r{i}"] if n >= 2 else None)
+    return out
+
+
+# Independent per-pair computations submitted to Spark at once (each is a few small jobs).
+CONCURRENT_PAIR_JOBS = 8
+
+
 def correlations(df: DataFrame, columns, methods=("pearson", "spearman", "kendall")) -> DataFrame:
-    """Rows ``(a, b, method, n, r)`` for every unordered pair (a < b by name)."""
+    """Rows ``(a, b, method, n, r)`` for every unordered pair (a < b by name).
+
+    Pearson for all pairs is one aggregate.  The rank-based methods need a
+    few jobs per pair; the pairs are independent, so their jobs are submitted
+    concurrently and Spark schedules them side by side on the cluster.
+    """
     df = df.select(*columns).persist()
+    pairs = list(itertools.combinations(sorted(columns), 2))
+    results = {}
+    if "pearson" in methods:
+        for pair, nr in pearson_all(df, pairs).items():
+            results[(*pair, "pearson")] = nr
+    tasks = [(a, b, m) for a, b in pairs for m in methods if m != "pearson"]
+    with ThreadPoolExecutor(max_workers=CONCURRENT_PAIR_JOBS) as pool:
+        futures = {t: pool.submit(METHODS[t[2]], df, t[0], t[1]) for t in tasks}
+        for t, fut in futures.items():
+            results[t] = fut.result()
     rows = []
-    for a, b in itertools.combinations(sorted(columns), 2):
+    for a, b in pairs:
         for m in methods:
-            n, r = METHODS[m](df, a, b)
+            n, r = results[(a, b, m)]
             rows.append((a, b, m, n, None if r is None else float(r)))
     df.unpersist()
     return df.sparkSession.createDataFrame(rows, "a string, b string, method string, n long, r double")
