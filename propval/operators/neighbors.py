@@ -62,7 +62,9 @@ def knn(
     span = max(ext) if ext else 0.0
     if start_width is None:
         volume = math.prod(max(e, 1e-12) for e in ext) if ext else 1.0
-        start_width = (volume * k / max(n_points, 1)) ** (1.0 / len(dims))
+        # About k / 3^D points per cell on average: dense areas resolve in the first pass with
+        # few candidates, sparse ones after a few doublings.
+        start_width = (volume * k / max(n_points, 1)) ** (1.0 / len(dims)) / 3.0
     w = max(start_width, 1e-12)
     offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=len(dims))])
     d2 = sum(((F.col(c) - F.col(d)) ** 2 for c, d in zip(qcols, dims)), F.lit(0.0))
