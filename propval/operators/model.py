@@ -24,8 +24,9 @@ from propval.session import cut_lineage
 # Resolution of the hash used for the holdout split.
 _SPLIT_BUCKETS = 1 << 30
 
-# Coordinates and areas are continuous; more bins than MLlib's default 32 keep splits fine-grained.
-DEFAULT_MAX_BINS = 64
+# Split candidates per feature.  Doubling them costs about half as much again in fit time
+# for 500 trees of depth 10, so the MLlib default is kept.
+DEFAULT_MAX_BINS = 32
 
 
 def holdout_flag(fraction: float = 0.1, seed: int = 42, id_col: str = "id") -> Column:

@@ -109,8 +109,9 @@ def _locate(train: DataFrame, score: DataFrame, inp: Inputs, stages: Stages) ->
     score = geo.validate_zone(clean.swap_coordinates(score), inp.shapes)
     # Train rows without a position or a label cannot be placed and are dropped before any fill.
     train = clean.require_complete(train, ["lat", "lon", "l3"])
-    train = geo.fill_zone_labels(train, zone="zone")
-    score = geo.fill_zone_labels(score, zone="zone")
+    # The polygon match is the costly step; the fills below each read it twice (fit and apply).
+    train = cut_lineage(geo.fill_zone_labels(train, zone="zone"))
+    score = cut_lineage(geo.fill_zone_labels(score, zone="zone"))
     if stages.fill_coordinates:
         score = geo.fill_coordinates(score, zone="zone", fit_on=train)
         train = geo.fill_coordinates(train, zone="zone")

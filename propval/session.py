@@ -33,7 +33,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     if checkpoint_dir(df.sparkSession) is None:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df.checkpoint(eager=True)
+    # Writing a reliable checkpoint runs a second job over the same rows; caching them
+    # for its duration keeps that job from recomputing the whole plan.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = df.checkpoint(eager=True)
+    df.unpersist()
+    return saved
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
