@@ -22,7 +22,7 @@ def apply_patches(df: DataFrame, patches: DataFrame, target: str) -> DataFrame:
     mine = patches.where(F.col("target") == target)
     deleted = mine.where(F.col("action") == "delete").select(F.col("listing_id").alias("id")).distinct()
     latest = (
-        mine.where(F.col("action") == "set")
+        mine.where((F.col("action") == "set") & F.col("field").isNotNull())
         .groupBy("listing_id", "field")
         .agg(F.max_by("new_value", "patch_id").alias("value"))
     )
