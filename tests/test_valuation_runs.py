@@ -27,6 +27,24 @@ def test_house_run_prices_every_score_house(spark, sf001):
     assert result.holdout_rmse is not None and result.predictors == sorted(result.predictors)
 
 
+def test_house_forest_beats_the_training_mean(spark, sf001):
+    from propval.operators import model
+
+    train, score = J.house_tables(spark, sf001)
+    preds = V.shared_predictors(train, score)
+    _, holdout, rmse = model.train_forest(train, preds, 0.1, params={"numTrees": 30})
+    fit_mean = (
+        model.complete_rows(train, preds)
+        .where(~model.holdout_flag(0.1))
+        .agg(F.avg("price"))
+        .first()[0]
+    )
+    base = holdout.agg(F.sqrt(F.avg((F.col("actual") - F.lit(fit_mean)) ** 2))).first()[0]
+    assert holdout.count() > 20
+    assert rmse < base
+    assert holdout.where(F.col("predicted") <= 0).count() == 0
+
+
 def test_apartment_tables_keep_every_score_apartment(spark, sf001):
     train, score = J.apartment_tables(spark, sf001)
     raw = tables.score_listings(spark, sf001).where(F.col("property_type") == "Departamento")
