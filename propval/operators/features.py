@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from propval import config
 from propval.functions.numeric import ratio
+from propval.operators.quantiles import group_quantiles, quantiles_of
 from propval.session import fitted
 
 DIVISORS = (1000.0, 100.0, 10.0)
@@ -33,8 +34,12 @@ def quantile_edges(df: DataFrame, column: str, quantiles=config.AREA_QUANTILES)
     The result is a handful of numbers (one per quantile), so it is returned
     to the driver and used as a literal in later expressions.
     """
-    row = df.agg(F.array_distinct(F.percentile(F.col(column), list(quantiles))).alias("e")).first()
-    return list(row["e"] or [])
+    values = quantiles_of(df, column, list(quantiles)) or []
+    edges = []
+    for v in values:
+        if not edges or v != edges[-1]:
+            edges.append(v)
+    return edges
 
 
 def bin_by_edges(value: Column, edges: list[float]) -> Column:
@@ -71,11 +76,11 @@ BAND_QUANTILES = (0.025, 0.5, 0.975)
 def area_bands(df: DataFrame) -> DataFrame:
     """Per non-NULL (rooms, bedrooms): 2.5 / 50 / 97.5 % interpolated quantiles of both areas."""
     q = list(BAND_QUANTILES)
-    g = df.na.drop(subset=["rooms", "bedrooms"]).groupBy("rooms", "bedrooms").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("surface_total", q).alias("_t"),
-        F.percentile("surface_covered", q).alias("_c"),
-    )
+    keys = ["rooms", "bedrooms"]
+    counted = df.na.drop(subset=keys)
+    g = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    for col, out in (("surface_total", "_t"), ("surface_covered", "_c")):
+        g = g.join(group_quantiles(counted, keys, col, q, out=out).drop("n"), keys, "left")
     return g.select(
         "rooms",
         "bedrooms",

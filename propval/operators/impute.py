@@ -13,6 +13,7 @@ from propval import config
 from propval.functions.text import BEDROOMS_PATTERN, ROOMS_PATTERN, extract_count
 from propval.operators.clean import order_areas
 from propval.operators.features import quantile_bins
+from propval.operators.quantiles import group_quantiles
 from propval.session import fitted
 
 
@@ -185,9 +186,12 @@ def impute_price(df: DataFrame, area: str = "surface_covered") -> DataFrame:
 def impute_median(df: DataFrame, columns, fit_on: DataFrame | None = None) -> DataFrame:
     """Fill NULLs of each column with the interpolated median of its non-NULL values.
 
-    The medians are one aggregate row of a few numbers, used as literals.
+    The medians (exact, computed without gathering a column in one task) are a
+    few numbers, used as literals.
     """
     columns = list(columns)
     src = fit_on if fit_on is not None else df
-    med = src.agg(*[F.median(c).alias(c) for c in columns]).first()
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(med[c])) for c in columns})
+    entries = ", ".join(f"'{c}', CAST(`{c}` AS double)" for c in columns)
+    long = src.selectExpr(f"stack({len(columns)}, {entries}) AS (column, value)")
+    med = {r["column"]: r["q"][0] for r in group_quantiles(long, ["column"], "value", [0.5]).collect()}
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(med.get(c))) for c in columns})

@@ -12,6 +12,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from propval.operators.quantiles import _join as quantiles_join
+from propval.operators.quantiles import group_quantiles, quantiles_of
 from propval.session import bounded_broadcast
 
 # Distinct values handled by one task when computing running counts.
@@ -28,15 +30,15 @@ def describe(df: DataFrame, columns, by: str | None = None) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max per column (and group)."""
     keep = [by] if by else []
     long = _stack(df, columns, keep)
-    q = F.percentile("value", [0.25, 0.5, 0.75])
     g = long.groupBy(*keep, "column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        q.alias("_q"),
         F.max("value").alias("max"),
     )
+    quartiles = group_quantiles(long, [*keep, "column"], "value", [0.25, 0.5, 0.75], out="_q", null_keys=True)
+    g = quantiles_join(g, quartiles.drop("n"), [*keep, "column"], "left")
     return g.select(
         *keep, "column", "count", "mean", "std", "min",
         F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
@@ -148,7 +150,8 @@ HISTOGRAM_COLUMNS = (
 
 def histogram(df: DataFrame, column: str, upper_q: float, width: float) -> DataFrame:
     """Density histogram on edges 0, w, 2w, ... below the ``upper_q`` quantile; last bin closed."""
-    q = df.agg(F.percentile(column, upper_q).alias("q")).first()["q"]
+    found = quantiles_of(df, column, [upper_q])
+    q = found[0] if found else None
     empty = df.sparkSession.createDataFrame([], "bin_start double, count long, density double")
     if q is None:
         return empty

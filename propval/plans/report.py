@@ -9,6 +9,7 @@ from propval.operators.clean import filter_market, null_placeholder_prices
 from propval.operators.currency import convert_currency
 from propval.operators.dedupe import dedupe_postings
 from propval.functions.numeric import ratio
+from propval.operators.quantiles import group_quantiles
 
 
 def zone_price_table(listings: DataFrame, rates: DataFrame, min_area: float = 10.0) -> DataFrame:
@@ -25,19 +26,20 @@ def zone_price_table(listings: DataFrame, rates: DataFrame, min_area: float = 10
 
 def rank_zones(priced: DataFrame, zone: str = "l3") -> DataFrame:
     """Per zone with a price per m2: count, mean, std, min, exact quartiles, max; by mean desc."""
-    q = F.percentile("price_m2", [0.25, 0.5, 0.75])
-    stats = (
-        priced.where(F.col(zone).isNotNull() & F.col("price_m2").isNotNull())
-        .groupBy(F.col(zone).alias("zone"))
-        .agg(
-            F.count("price_m2").alias("n"),
-            F.avg("price_m2").alias("mean"),
-            F.stddev_samp("price_m2").alias("std"),
-            F.min("price_m2").alias("min"),
-            q.alias("_q"),
-            F.max("price_m2").alias("max"),
-        )
+    kept = priced.where(F.col(zone).isNotNull() & F.col("price_m2").isNotNull()).select(
+        F.col(zone).alias("zone"), "price_m2"
     )
+    stats = kept.groupBy("zone").agg(
+        F.count("price_m2").alias("n"),
+        F.avg("price_m2").alias("mean"),
+        F.stddev_samp("price_m2").alias("std"),
+        F.min("price_m2").alias("min"),
+        F.max("price_m2").alias("max"),
+    )
+    # Quartiles come from the distributed exact quantiles, so a zone holding a large
+    # share of the listings is never gathered into one task.
+    quartiles = group_quantiles(kept, ["zone"], "price_m2", [0.25, 0.5, 0.75], out="_q").drop("n")
+    stats = stats.join(quartiles, "zone", "left")
     return stats.select(
         "zone", "n", "mean", "std", "min",
         F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"), "max",
