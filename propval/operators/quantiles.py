@@ -5,8 +5,10 @@ so a group holding a large share of the rows (one neighbourhood, one room
 count, or the whole table for a global median) would land in one task.  This
 operator computes the same numbers from distributed steps:
 
-1. value counts per (group, value), combined map-side;
-2. for groups with many distinct values, approximate quantile edges split
+1. value counts per (group, value), combined map-side; when no group has
+   more than ``VALUES_PER_TASK`` distinct values, ``percentile`` weighted by
+   these counts finishes the job (its buffer then holds at most that many);
+2. otherwise approximate quantile edges split
    the values into ranges of bounded size (the edges only balance the work;
    they do not affect the result);
 3. per-range totals give each range's offset inside its group, and a running
@@ -66,20 +68,23 @@ def group_quantiles(
     )
     sizes = vc.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"), F.sum("_c").alias("_n")).persist()
     widest = sizes.agg(F.max("_d")).first()[0] or 0
-    parts = max(1, math.ceil(widest / VALUES_PER_TASK))
-    if parts > 1:
-        cuts = [i / parts for i in range(1, parts)]
-        if keys:
-            edges = vc.groupBy(*keys).agg(F.percentile_approx("_v", cuts, 10_000).alias("_e"))
-            ranged = _join(vc, bounded_broadcast(edges, OFFSETS_MAX_ROWS), keys, "left")
-        else:
-            cut_values = vc.agg(F.percentile_approx("_v", cuts, 10_000)).first()[0] or []
-            ranged = vc.withColumn("_e", F.array(*[F.lit(float(e)) for e in cut_values]).cast("array<double>"))
-        ranged = ranged.withColumn(
-            "_r", F.coalesce(F.size(F.filter(F.array_distinct("_e"), lambda e: e < F.col("_v"))), F.lit(0))
-        ).drop("_e")
+    if widest <= VALUES_PER_TASK:
+        # Every group has few enough distinct values for one buffer: weight them by their counts.
+        result = vc.groupBy(*keys).agg(
+            F.sum("_c").cast("long").alias("n"), F.percentile("_v", qs, F.col("_c")).alias(out)
+        )
+        return _finish(result, vc, sizes)
+    parts = math.ceil(widest / VALUES_PER_TASK)
+    cuts = [i / parts for i in range(1, parts)]
+    if keys:
+        edges = vc.groupBy(*keys).agg(F.percentile_approx("_v", cuts, 10_000).alias("_e"))
+        ranged = _join(vc, bounded_broadcast(edges, OFFSETS_MAX_ROWS), keys, "left")
     else:
-        ranged = vc.withColumn("_r", F.lit(0))
+        cut_values = vc.agg(F.percentile_approx("_v", cuts, 10_000)).first()[0] or []
+        ranged = vc.withColumn("_e", F.array(*[F.lit(float(e)) for e in cut_values]).cast("array<double>"))
+    ranged = ranged.withColumn(
+        "_r", F.coalesce(F.size(F.filter(F.array_distinct("_e"), lambda e: e < F.col("_v"))), F.lit(0))
+    ).drop("_e")
     totals = ranged.groupBy(*keys, "_r").agg(F.sum("_c").alias("_t"))
     before = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_r", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_o"))
@@ -114,12 +119,16 @@ def group_quantiles(
         lo, hi = F.floor(p), F.ceil(p)
         blend = (hi - p) * F.col(f"_lo{i}") + (p - lo) * F.col(f"_hi{i}")
         values.append(F.when(lo == hi, F.col(f"_lo{i}")).otherwise(blend).cast("double"))
-    result = got.where(F.col("n").isNotNull()).select(*keys, F.col("n").cast("long").alias("n"), F.array(*values).alias(out))
-    # One small row per group: keep it and release the value counts it was computed from.
-    result = result.persist()
+    result = got.select(*keys, F.col("n").cast("long").alias("n"), F.array(*values).alias(out))
+    return _finish(result, vc, sizes)
+
+
+def _finish(result: DataFrame, *inputs: DataFrame) -> DataFrame:
+    """Materialise the small per-group result and release the cached inputs it came from."""
+    result = result.where(F.col("n").isNotNull()).persist()
     result.count()
-    vc.unpersist()
-    sizes.unpersist()
+    for df in inputs:
+        df.unpersist()
     return result
 
 

@@ -10,6 +10,7 @@ from propval.operators.currency import convert_currency
 from propval.operators.dedupe import dedupe_postings
 from propval.functions.numeric import ratio
 from propval.operators.quantiles import group_quantiles
+from propval.session import cut_lineage
 
 
 def zone_price_table(listings: DataFrame, rates: DataFrame, min_area: float = 10.0) -> DataFrame:
@@ -26,8 +27,9 @@ def zone_price_table(listings: DataFrame, rates: DataFrame, min_area: float = 10
 
 def rank_zones(priced: DataFrame, zone: str = "l3") -> DataFrame:
     """Per zone with a price per m2: count, mean, std, min, exact quartiles, max; by mean desc."""
-    kept = priced.where(F.col(zone).isNotNull() & F.col("price_m2").isNotNull()).select(
-        F.col(zone).alias("zone"), "price_m2"
+    # Two aggregates read these two columns; materialise them once.
+    kept = cut_lineage(
+        priced.where(F.col(zone).isNotNull() & F.col("price_m2").isNotNull()).select(F.col(zone).alias("zone"), "price_m2")
     )
     stats = kept.groupBy("zone").agg(
         F.count("price_m2").alias("n"),
