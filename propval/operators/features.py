@@ -63,11 +63,17 @@ def quantile_bins(
     return df.withColumn(out, bin_by_edges(F.col(column), edges))
 
 
-def derive_features(df: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
-    """Recompute the area class and the four basic ratios from current values."""
+def derive_features(df: DataFrame, fit_on: DataFrame | None = None, edges: list[float] | None = None) -> DataFrame:
+    """Recompute the area class and the four basic ratios from current values.
+
+    ``edges`` are area class edges already fitted (see ``quantile_edges``);
+    without them they are fitted on ``fit_on`` (default ``df``).
+    """
     from propval.operators.clean import with_ratios
 
-    return with_ratios(quantile_bins(df, fit_on=fit_on))
+    if edges is None:
+        return with_ratios(quantile_bins(df, fit_on=fit_on))
+    return with_ratios(df.withColumn("area_bin", bin_by_edges(F.col("surface_covered"), edges)))
 
 
 BAND_QUANTILES = (0.025, 0.5, 0.975)

@@ -163,8 +163,9 @@ def _counts_and_areas(train: DataFrame, score: DataFrame, preset: Preset, stages
     if stages.repair_area_scale:
         train = features.repair_area_scale(train, score)
     train = cut_lineage(train)
-    train = features.derive_features(train, fit_on=train)
-    score = features.derive_features(score, fit_on=train)
+    edges = features.quantile_edges(train, "surface_covered")
+    train = features.derive_features(train, edges=edges)
+    score = features.derive_features(score, edges=edges)
     return cut_lineage(train), cut_lineage(score)
 
 
