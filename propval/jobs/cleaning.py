@@ -10,6 +10,7 @@ from propval.operators import clean, currency, dedupe, patches
 from propval.operators.outliers import filter_zone_deviation as _zone_deviation
 from propval.operators.features import ratio_features as _ratio_features
 from propval.plans.report import zone_price_report as _zone_price_report
+from propval.plans.report import zone_type_price_report as _zone_type_price_report
 from propval.sources import sinks, tables
 
 # ---------------------------------------------------------------- scoping
@@ -469,6 +470,26 @@ FROM q WHERE price_m2 IS NOT NULL GROUP BY zone ORDER BY mean DESC, zone ASC
 """
 
 
+ZONE_TYPE_PRICE_REPORT_SQL = ZONE_PRICE_REPORT_SQL.replace(
+    "SELECT d.l3, CASE", "SELECT d.l3, d.property_type, CASE"
+).replace(
+    "SELECT l3, area,", "SELECT l3, property_type, area,"
+).replace(
+    "q AS (SELECT l3 AS zone, usd / nullif(area, 0) AS price_m2 FROM p WHERE l3 IS NOT NULL)",
+    "q AS (SELECT l3 AS zone, property_type, usd / nullif(area, 0) AS price_m2 FROM p "
+    "WHERE l3 IS NOT NULL AND property_type IS NOT NULL)",
+).replace(
+    "SELECT zone, count(price_m2)", "SELECT zone, property_type, count(price_m2)"
+).replace(
+    "GROUP BY zone ORDER BY mean DESC, zone ASC", "GROUP BY zone, property_type ORDER BY mean DESC, zone ASC, property_type ASC"
+)
+
+
 def zone_price_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Neighbourhoods ranked by mean price per m2 from raw train listings."""
     return _zone_price_report(tables.listings(spark, base_dir), tables.fx_rates(spark, base_dir))
+
+
+def zone_type_price_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Neighbourhood and property type pairs ranked by mean price per m2 from raw train listings."""
+    return _zone_type_price_report(tables.listings(spark, base_dir), tables.fx_rates(spark, base_dir))

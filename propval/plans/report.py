@@ -16,7 +16,7 @@ from propval.session import cut_lineage
 def zone_price_table(listings: DataFrame, rates: DataFrame, min_area: float = 10.0) -> DataFrame:
     """Scoped, deduplicated, converted listings with ``price_m2`` (bad areas and prices NULLed)."""
     scoped = filter_market(listings).select("id", "start_date", "end_date", "title", "description", "l3",
-                                             "surface_covered", "price", "currency")
+                                             "property_type", "surface_covered", "price", "currency")
     deduped = dedupe_postings(scoped)
     usd = convert_currency(deduped, rates)
     cleaned = null_placeholder_prices(
@@ -25,13 +25,20 @@ def zone_price_table(listings: DataFrame, rates: DataFrame, min_area: float = 10
     return cleaned.withColumn("price_m2", ratio("price", "surface_covered"))
 
 
-def rank_zones(priced: DataFrame, zone: str = "l3") -> DataFrame:
-    """Per zone with a price per m2: count, mean, std, min, exact quartiles, max; by mean desc."""
-    # Two aggregates read these two columns; materialise them once.
-    kept = cut_lineage(
-        priced.where(F.col(zone).isNotNull() & F.col("price_m2").isNotNull()).select(F.col(zone).alias("zone"), "price_m2")
-    )
-    stats = kept.groupBy("zone").agg(
+def rank_zones(priced: DataFrame, zone: str = "l3", by: str | None = None) -> DataFrame:
+    """Per zone (and ``by`` value) with a price per m2: count, mean, std, min, exact quartiles, max.
+
+    Ordered by mean descending, then the keys.  Rows with a NULL zone or
+    ``by`` value are left out.
+    """
+    extra = [by] if by else []
+    cond = F.col(zone).isNotNull() & F.col("price_m2").isNotNull()
+    for c in extra:
+        cond = cond & F.col(c).isNotNull()
+    # Two aggregates read these columns; materialise them once.
+    kept = cut_lineage(priced.where(cond).select(F.col(zone).alias("zone"), *extra, "price_m2"))
+    keys = ["zone", *extra]
+    stats = kept.groupBy(*keys).agg(
         F.count("price_m2").alias("n"),
         F.avg("price_m2").alias("mean"),
         F.stddev_samp("price_m2").alias("std"),
@@ -40,14 +47,19 @@ def rank_zones(priced: DataFrame, zone: str = "l3") -> DataFrame:
     )
     # Quartiles come from the distributed exact quantiles, so a zone holding a large
     # share of the listings is never gathered into one task.
-    quartiles = group_quantiles(kept, ["zone"], "price_m2", [0.25, 0.5, 0.75], out="_q").drop("n")
-    stats = stats.join(quartiles, "zone", "left")
+    quartiles = group_quantiles(kept, keys, "price_m2", [0.25, 0.5, 0.75], out="_q").drop("n")
+    stats = stats.join(quartiles, keys, "left")
     return stats.select(
-        "zone", "n", "mean", "std", "min",
+        *keys, "n", "mean", "std", "min",
         F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"), "max",
-    ).orderBy(F.desc("mean"), F.asc("zone"))
+    ).orderBy(F.desc("mean"), *[F.asc(k) for k in keys])
 
 
 def zone_price_report(listings: DataFrame, rates: DataFrame) -> DataFrame:
     """Zones ranked by mean price per m2 after scoping, dedup, conversion and cleanup."""
     return rank_zones(zone_price_table(listings, rates))
+
+
+def zone_type_price_report(listings: DataFrame, rates: DataFrame) -> DataFrame:
+    """The same report per neighbourhood and property type (a house and a flat in one zone differ)."""
+    return rank_zones(zone_price_table(listings, rates), by="property_type")

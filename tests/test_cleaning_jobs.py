@@ -41,6 +41,10 @@ def test_zone_price_report_ordered(spark, sf001):
     assert assert_same(J.zone_price_report(spark, sf001), J.ZONE_PRICE_REPORT_SQL, sf001, ordered=True) > 0
 
 
+def test_zone_type_price_report_ordered(spark, sf001):
+    assert assert_same(J.zone_type_price_report(spark, sf001), J.ZONE_TYPE_PRICE_REPORT_SQL, sf001, ordered=True) > 0
+
+
 def test_zone_deviation_matches_sql_up_to_float_ties(spark, sf001):
     """Rows exactly at the sigma boundary may fall either way with another summation order."""
     from oracle import duck
