@@ -134,9 +134,9 @@ def _invalid_counts(preset: str) -> dict[str, Column]:
         return {"rooms": r < 1, "bedrooms": b < 0, "bathrooms": t < 1}
     if preset == "parking":
         return {"rooms": r != 1, "bedrooms": b != 0, "bathrooms": t != 0}
-    if preset == "notebook_house":
+    if preset == "segment_house":
         return {"rooms": r <= 0, "bedrooms": b <= 0, "bathrooms": t <= 0}
-    if preset == "notebook_apartment":
+    if preset == "segment_apartment":
         return {"rooms": r <= 0, "bedrooms": b < 0, "bathrooms": t <= 0}
     raise ValueError(f"unknown count preset {preset!r}")
 

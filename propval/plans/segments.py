@@ -19,7 +19,7 @@ from propval.plans.locations import repair_locations
 from propval.session import cut_lineage
 
 # Count rules of this run, per property type.
-COUNT_RULES = {"Departamento": "notebook_apartment", "Cochera": "parking", "*": "notebook_house"}
+COUNT_RULES = {"Departamento": "segment_apartment", "Cochera": "parking", "*": "segment_house"}
 
 # Which property types each segment holds.
 SEGMENT_TYPES = {"house": ("Casa",), "apartment": ("Departamento",), "parking": ("Cochera",)}
