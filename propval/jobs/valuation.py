@@ -143,7 +143,7 @@ def prune_features(spark: SparkSession, base_dir: str) -> DataFrame:
     train, score = house_tables(spark, base_dir)
     imp, rounds, *_ = model.prune_features(train, V.shared_predictors(train, score), config.HOUSE.importance_threshold)
     rows = [(p, v, rounds) for p, v in sorted(imp)]
-    return spark.createDataFrame(rows, "predictor string, importance double, rounds int")
+    return spark.createDataFrame(rows, "predictor string, importance double, rounds int").orderBy("predictor")
 
 
 def evaluate_configs(spark: SparkSession, base_dir: str) -> DataFrame:
