@@ -56,3 +56,17 @@ def test_zone_deviation_matches_sql_up_to_float_ties(spark, sf001):
         r = ref.get(i) or tuple(ours[i])
         dev, bound = abs(r[1] - r[2]), 1.5 * r[3]
         assert abs(dev - bound) <= 1e-9 * bound, r
+
+
+def test_set_patch_without_field_is_ignored(spark):
+    from propval.operators.patches import apply_patches
+
+    base = spark.createDataFrame([(1, 5.0, "x"), (2, 6.0, "y")], "id long, rooms double, l3 string")
+    # Made-up patch rows: one set without a field, one deletion, one real set.
+    p = spark.createDataFrame(
+        [(1, 1, "train", "set", None, "9"), (2, 2, "train", "delete", None, None), (3, 1, "train", "set", "rooms", None)],
+        "patch_id long, listing_id long, target string, action string, field string, new_value string",
+    )
+    rows = {r["id"]: r for r in apply_patches(base, p, "train").collect()}
+    assert set(rows) == {1}
+    assert rows[1]["rooms"] is None and rows[1]["l3"] == "x"
