@@ -20,7 +20,7 @@ BLOCK_BYTES = 2 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BASE = 0xD1342543DE82EF95
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**64 - 1, 256, dtype=np.uint64)
+BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**64 - 1, 256, dtype=np.uint64)
 
 SPACE_SEPARATED = np.ones(256, bool)
 SPACE_SEPARATED[[0x20, *range(0x09, 0x0E)]] = False
@@ -93,17 +93,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """A 64-bit hash of each byte span, equal for equal contents wherever they stand."""
     up, down = _powers(1 << max(21, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def gram_ids(ids: np.ndarray, length: int) -> np.ndarray:
-    """Identifier of ``length`` consecutive items from each position; shorter by length - 1.
+def gram_ids(ids: np.ndarray, length: int, have: int = 1) -> np.ndarray:
+    """Identifier of ``length`` consecutive items from each position, given those of ``have`` items.
 
-    Identifiers of doubled length are paired from those at a position and at a later
-    offset; the last step overlaps them.
+    Each step pairs the identifiers at a position and at a later offset, so it reuses
+    what the step before found; the last step overlaps them.
     """
-    have = 1
     while have < length:
         step = min(have, length - have)
         if len(ids) <= step:
@@ -153,19 +152,21 @@ def map_texts(
     added: str,
     keep: Sequence[str] | None = None,
     text: str = "text",
+    reads: Sequence[str] = (),
 ) -> DataFrame:
     """``docs`` with columns computed from blocks of whole texts.
 
     ``columns`` gets a block as ``text_blocks`` yields it and returns the values of
     the columns that ``added`` declares.  Existing columns of those names are
-    replaced.  ``keep`` names the columns to carry along, by default all.
+    replaced.  ``keep`` names the columns to carry along, by default all;
+    ``reads`` names further columns that ``columns`` needs.
     """
     new = T.StructType.fromDDL(added)
     kept = [f for f in docs.schema.fields if f.name not in new.names and (keep is None or f.name in keep)]
     schema = T.StructType([*kept, *new.fields])
     arrow = to_arrow_schema(schema)
     names = [f.name for f in kept]
-    source = docs if text in names else docs.select(*(f"`{n}`" for n in names), f"`{text}`")
+    source = docs if keep is None else docs.select(*(f"`{n}`" for n in dict.fromkeys([*names, text, *reads])))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_blocks(batches, text):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propval.llm import bpe, decontaminate, token_store
+from propval.llm.byte_repeats import remove_repeated_bytes
 from propval.llm.flat import map_texts
 from propval.sources.sinks import new_run_folder
 
@@ -61,3 +62,9 @@ def contamination(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def byte_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that started earlier in the corpus."""
+    found = remove_repeated_bytes(table(spark, base_dir, "documents"), keep=["doc_id"])
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
