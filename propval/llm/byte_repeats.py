@@ -1,49 +1,70 @@
-"""Cut repeated byte strings out of a corpus, by refining buckets of equal strings.
+"""Cut repeated byte strings out of a corpus, by bucket-pointer refinement.
 
-Every position starts in the bucket of a short string.  Buckets that hold more than
-one position are refined by the buckets of later offsets until they stand for strings
-of the full length; each refinement reuses the identifiers found before.  Identifiers
-are hashes of content rather than ranks, so that all tasks agree on them, and a bucket
-is refined further only where ``repeats`` leaves it open.
+``repeats`` brings the passages that may share strings together.  There every position
+starts in the bucket of its first eight bytes.  Buckets with several positions are
+sorted again by the bucket pointers of a later offset; the refined pointers then serve
+the next, twice as long, comparison, until the buckets hold equal strings of full length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from propval.llm import repeats
-from propval.llm.flat import BYTE_VALUES, gram_ids, map_texts, ranges, signed, spans, text_blocks
+from propval.llm.flat import map_texts, ranges, spans
 
-LENGTH, GRAM = 100, 32
+LENGTH, GRAM, FIRST = 100, 32, 8
 
 
 def byte_items(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return BYTE_VALUES[data], bounds
+    return data, bounds
 
 
-def contested_windows(docs: DataFrame, contested: DataFrame, length: int) -> DataFrame:
-    """A row for each string of the contested segments, with the identifier of its final bucket."""
+def buckets(data: np.ndarray, length: int) -> np.ndarray:
+    """A pointer for each position, equal for those where equal strings of ``length`` bytes start.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_blocks(batches):
-            row, part = repeats.list_parts(rows.column("parts"))
-            counts = part["windows"].astype(np.int64)
-            sizes = counts + length - 1
-            text = BYTE_VALUES[data[ranges(bounds[row] + part["start"], sizes)]]
-            ids = gram_ids(text, length)[ranges(np.cumsum(sizes) - sizes, counts)]
-            owner = np.repeat(np.arange(len(row)), counts)
-            place = [rows.column(name).take(pa.array(row[owner])) for name in repeats.DOCUMENT]
-            start = ranges(part["start"].astype(np.int64), counts).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*place, pa.array(start), pa.array(part["anchor"][owner]), pa.array(signed(ids))], names)
-
-    names = [*repeats.PLACE, "anchor", "bucket"]
-    joined = repeats.with_lists(docs, contested.drop("contents"), "parts", "inner")
-    return joined.mapInArrow(run, "doc long, twin int, start int, anchor long, bucket long")
+    Positions closer than ``length`` to the end have pointers without meaning.
+    """
+    padded = np.concatenate([data, np.zeros(length, np.uint8)]).astype(np.uint64)
+    have = min(FIRST, length)
+    key = np.zeros(len(data), np.uint64)
+    for i in range(have):
+        key = key << np.uint64(8) | padded[i : i + len(data)]
+    active = np.arange(len(data))
+    pointers = np.zeros(len(data) + length, np.int64)
+    while True:
+        # A bucket's pointer is the place where its last member would stand in sorted order.
+        _, group, members = np.unique(key, return_inverse=True, return_counts=True)
+        if have <= FIRST:
+            pointers[: len(data)] = np.cumsum(members)[group]
+        else:
+            # Refined buckets keep their old one's range, so pointers stay distinct.
+            order = np.argsort(group, kind="stable")
+            old = pointers[active[order]]
+            start = np.flatnonzero(np.append(True, old[1:] != old[:-1]))
+            sizes = np.diff(np.append(start, len(old)))
+            end_in_old = np.cumsum(members)[group[order]] - np.repeat(start, sizes)
+            pointers[active[order]] = old - np.repeat(sizes, sizes) + end_in_old
+        active = active[members[group] > 1]
+        if have >= length or not len(active):
+            return pointers[: len(data)]
+        step = min(have, length - have)
+        key = pointers[active].astype(np.uint64) << np.uint64(32) | pointers[active + step].astype(np.uint64)
+        have += step
+
+
+def in_earlier_passage(length: int) -> repeats.Resolver:
+    def resolve(data: np.ndarray, sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        found = buckets(data, length)[ranges(np.cumsum(sizes) - sizes, counts)]
+        earlier = np.ones(len(found), bool)
+        earlier[np.unique(found, return_index=True)[1]] = False
+        return earlier
+
+    return resolve
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, keep: Sequence[str] | None = None) -> DataFrame:
@@ -55,27 +76,16 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRA
     ``kept``.  A null text is empty.  Rows with equal id and text are one document and
     share its result.
     """
-    docs = repeats.keyed(docs)
-    texts = docs.select(*repeats.DOCUMENT, *(c for c in (keep or docs.columns) if c not in (*repeats.DOCUMENT, "text")), "text")
-    shared = repeats.shared_segments(docs, byte_items, gram, length)
-    keys = ["anchor", "content"]
-    contents = repeats.save(repeats.first_places(shared, keys, "windows"), "segment-contents")
-    copies = repeats.later_places(shared, contents, keys)
-    windows = contested_windows(texts, repeats.contested_segments(contents), length)
-    again = repeats.later_places(windows, repeats.first_places(windows, ["anchor", "bucket"]), ["anchor", "bucket"])
-    found = repeats.spans_of(copies, length).union(repeats.spans_of(again.withColumn("windows", F.lit(1)), length))
 
     def columns(rows: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> list:
         gone = repeats.covered(rows.column("spans"), bounds)
         starts, _ = spans(gone, bounds)
-        before = np.append(0, np.cumsum(gone))
-        sizes = np.diff(bounds)
-        removed = np.diff(before[bounds])
-        kept = data[~gone].tobytes()
-        ends = np.cumsum(sizes - removed)
-        parts = [kept[a:b] for a, b in zip((ends - sizes + removed).tolist(), ends.tolist(), strict=True)]
-        return [sizes, removed, np.diff(np.searchsorted(starts, bounds)), parts]
-
-    listed = repeats.with_lists(texts, found, "spans", "left")
-    added = "n_bytes long, n_removed long, n_spans long, kept binary"
-    return map_texts(listed, columns, added, keep=[c for c in (keep or docs.columns) if c not in repeats.DOCUMENT], reads=["spans"])
+        before = np.append(0, np.cumsum(gone))[bounds]
+        kept, ends = data[~gone].tobytes(), bounds - before
+        parts = [kept[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+        return [np.diff(bounds), np.diff(before), np.diff(np.searchsorted(starts, bounds)), parts]
+
+    keep = [c for c in (keep or docs.columns) if c not in repeats.DOCUMENT]
+    texts = repeats.keyed(docs.select(*dict.fromkeys(["doc_id", "text", *keep])))
+    found = repeats.repeated_spans(texts, byte_items, np.uint8, gram, length, in_earlier_passage(length))
+    return map_texts(found, columns, "n_bytes long, n_removed long, n_spans long, kept binary", keep=keep, reads=["spans"])

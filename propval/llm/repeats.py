@@ -10,10 +10,13 @@ would ship many times its size, so the search narrows down in steps:
 2. Segments with equal content are copies: all windows of all but the first started
    earlier.
 3. What remains are first segments that share an anchor but differ, at the edges of
-   copied passages.  Only their windows are compared one by one.
+   copied passages.  The passages of one anchor meet in one task, where a ``Resolver``
+   finds the windows they share.
 
-All comparisons are joins and aggregates on hashes of content, which Spark combines
-before the shuffle and splits where they are skewed.
+An anchor with many different segments, such as a very common line, would fill one
+task.  Blocks of text notice such anchors early; their windows are compared one by one
+with aggregates and joins, which Spark combines before the shuffle and splits where
+they are skewed.
 """
 
 from __future__ import annotations
@@ -25,13 +28,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propval.llm.flat import BLOCK_BYTES, gram_ids, pair, signed, sliding_min, text_blocks, whole_windows
+from propval.llm.flat import (
+    BLOCK_BYTES,
+    BYTE_VALUES,
+    gram_ids,
+    pair,
+    ranges,
+    signed,
+    sliding_min,
+    spans,
+    text_blocks,
+    whole_windows,
+)
 from propval.llm.saved import save
 
 # The order of documents: by id, and by text where ids repeat.
 DOCUMENT = ["doc", "twin"]
 PLACE = [*DOCUMENT, "start"]
 _POSITION_BITS = np.uint64(22)
+# An anchor with more different segments than this in one block of text is common.
+COMMON = 16
+# Passages that a task resolves together, at least.
+RESOLVE_ROWS = 8192
+
+# Gives the items of a block and the bounds of each text's items.
+Items = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Gets passages in a row (items, sizes, number of windows in each) and tells which windows occur in an earlier one.
+Resolver = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -41,10 +64,15 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def segments(ids: np.ndarray, bounds: np.ndarray, gram: int, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Segments of a block: start, number of windows, anchor, content and whether the anchor is known to repeat."""
+def item_ids(items: np.ndarray) -> np.ndarray:
+    """64-bit identifiers of items; words are already hashes."""
+    return BYTE_VALUES[items] if items.dtype == np.uint8 else items
+
+
+def segments(items: np.ndarray, bounds: np.ndarray, gram: int, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Segments of a block: start, number of windows, anchor and content."""
     for at in range(0, int(bounds[-1]), BLOCK_BYTES):
-        piece = ids[at : at + BLOCK_BYTES + length - 1]
+        piece = item_ids(items[at : at + BLOCK_BYTES + length - 1])
         local = np.clip(bounds - at, 0, len(piece))
         grams = gram_ids(piece, gram)
         windows = gram_ids(grams, length, have=gram)
@@ -59,64 +87,156 @@ def segments(ids: np.ndarray, bounds: np.ndarray, gram: int, length: int) -> Ite
         starts = np.flatnonzero(change)
         counts = np.diff(np.append(starts, len(chosen)))
         starts, counts = starts[whole[starts]], counts[whole[starts]]
-        anchor = grams[chosen[starts]]
         content = pair(pair(windows[starts], windows[starts + counts - 1]), counts.astype(np.uint64))
-        order = np.argsort(anchor, kind="stable")
-        first = np.append(True, anchor[order][1:] != anchor[order][:-1])
-        group = np.flatnonzero(first)
-        known = np.zeros(len(anchor), bool)
-        known[order] = np.arange(len(order)) - np.repeat(group, np.diff(np.append(group, len(order)))) >= 2
-        yield starts + at, counts, anchor, content, known
+        yield starts + at, counts, grams[chosen[starts]], content
+
+
+def _turns(keys: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order by the keys given last to first, and the turn of each row among those with its ``keys``."""
+    order = np.lexsort((*more, keys))
+    group = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])) if len(keys) else order
+    turn = np.empty(len(keys), np.int64)
+    turn[order] = np.arange(len(keys)) - np.repeat(group, np.diff(np.append(group, len(keys))))
+    return order, turn
 
 
-def shared_segments(docs: DataFrame, items: Callable, gram: int, length: int) -> DataFrame:
-    """Segments whose anchor occurs more than once, saved.  ``items`` gives the item ids and bounds of a block.
+def open_segments(docs: DataFrame, items: Items, gram: int, length: int) -> DataFrame:
+    """Segments that are copies, or may hold windows of others; saved.
 
-    Each block sends at most two segments per anchor to be counted with those of
-    others; the rest is known to repeat, so a very common phrase fills no task.
+    ``kind`` is "copy" where the same content started earlier, "edge" for the first of
+    its content whose anchor has other contents too, and "common" for those of common anchors.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_blocks(batches):
-            ids, item_bounds = items(data, bounds)
-            for starts, counts, anchor, content, known in segments(ids, item_bounds, gram, length):
+            found, item_bounds = items(data, bounds)
+            doc, twin = (rows.column(name).to_numpy() for name in DOCUMENT)
+            for starts, counts, anchor, content in segments(found, item_bounds, gram, length):
                 row = np.searchsorted(item_bounds, starts, "right") - 1
-                place = [rows.column(name).take(pa.array(row)) for name in DOCUMENT]
-                found = [(starts - item_bounds[row]).astype(np.int32), counts.astype(np.int32), signed(anchor), signed(content), known]
-                yield pa.RecordBatch.from_arrays([*place, *map(pa.array, found)], names)
+                start = starts - item_bounds[row]
+                # Copies within the block need no further look, except the first of each content.
+                copy = _turns(content, start, twin[row], doc[row])[1] > 0
+                new = np.flatnonzero(~copy)
+                turn = np.zeros(len(copy), np.int64)
+                turn[new] = _turns(anchor[new])[1]
+                common = np.isin(anchor, anchor[turn >= COMMON])
+                apart = copy | (turn >= COMMON)
+                route = np.where(apart, pair(content, starts.astype(np.uint64)), anchor)
+                found_columns = [doc[row], twin[row], start.astype(np.int32), counts.astype(np.int32)]
+                found_columns += [signed(anchor), signed(content), signed(route), copy, common]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, found_columns)), names)
 
-    names = [*PLACE, "windows", "anchor", "content", "known"]
-    found = docs.select(*DOCUMENT, "text").mapInArrow(
-        run, "doc long, twin int, start int, windows int, anchor long, content long, known boolean"
+    names = [*PLACE, "windows", "anchor", "content", "route", "copy", "common"]
+    kinds = "doc long, twin int, start int, windows int, anchor long, content long, route long, copy boolean, common boolean"
+    place = F.struct(*PLACE)
+    same_content = Window.partitionBy("route", "anchor", "content")
+    same_anchor = Window.partitionBy("route", "anchor")
+    found = (
+        docs.select(*DOCUMENT, "text")
+        .mapInArrow(run, kinds)
+        .repartition("route")
+        .withColumn("copy", F.col("copy") | (place != F.min(place).over(same_content)))
+        .withColumn("common", F.max("common").over(same_anchor))
+        .withColumn("several", F.min("content").over(same_anchor) != F.max("content").over(same_anchor))
     )
-    turn = F.when(F.col("known"), F.xxhash64(*PLACE)).otherwise(F.col("anchor"))
-    counted = found.withColumn("turn", turn).withColumn("n", F.count("*").over(Window.partitionBy("turn", "known")))
-    return save(counted.where("known OR n > 1").select(*PLACE, "windows", "anchor", "content"), "shared-segments")
+    kind = F.when(F.col("copy"), "copy").when(F.col("common"), "common").when(F.col("several"), "edge")
+    return save(found.select(*PLACE, "windows", "anchor", kind.alias("kind")).where("kind IS NOT NULL"), "segments")
+
+
+def passages(docs: DataFrame, parts: DataFrame, items: Items, length: int) -> DataFrame:
+    """The items of the segments in ``parts``, as bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, bounds in text_blocks(batches):
+            found, item_bounds = items(data, bounds)
+            row, part = list_parts(rows.column("parts"))
+            sizes = part["windows"].astype(np.int64) + length - 1
+            cut = found[ranges(item_bounds[row] + part["start"], sizes)]
+            ends = np.append(0, np.cumsum(sizes)) * cut.itemsize
+            place = [rows.column(name).take(pa.array(row)) for name in DOCUMENT]
+            cuts = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(cut.tobytes())])
+            yield pa.RecordBatch.from_arrays([*place, *(pa.array(part[n]) for n in ("start", "windows", "anchor")), cuts], names)
 
+    names = [*PLACE, "windows", "anchor", "items"]
+    joined = with_lists(docs.select(*DOCUMENT, "text"), parts, "parts", "inner")
+    return joined.mapInArrow(run, "doc long, twin int, start int, windows int, anchor long, items binary")
 
-def first_places(rows: DataFrame, keys: list[str], *carry: str) -> DataFrame:
-    """Per key the first place and the number of places."""
-    return rows.groupBy(*keys).agg(F.min(F.struct(*PLACE, *carry)).alias("first"), F.count("*").alias("places"))
 
+def _passage_items(rows: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    column = rows.column("items").combine_chunks()
+    column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    size = np.dtype(kind).itemsize
+    data = np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+    return data.copy().view(kind), np.diff(ends).astype(np.int64) // size
 
-def later_places(rows: DataFrame, first: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose key has an earlier place."""
-    repeated = first.where("places > 1").select(*keys, *(F.col(f"first.{c}").alias(f"first_{c}") for c in PLACE))
-    same = F.lit(True)
-    for c in PLACE:
-        same &= F.col(c) == F.col(f"first_{c}")
-    return rows.join(repeated, keys).where(~same)
 
+def resolved_edges(found: DataFrame, resolver: Resolver, kind: type) -> DataFrame:
+    """Runs of windows in ``found`` passages that occur in an earlier passage of their anchor."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_anchors(batches):
+            items, sizes = _passage_items(rows, kind)
+            counts = rows.column("windows").to_numpy().astype(np.int64)
+            earlier = resolver(items, sizes, counts)
+            first, last = spans(earlier, np.append(0, np.cumsum(counts)))
+            row = np.searchsorted(np.cumsum(counts), first, "right")
+            place = [rows.column(name).to_numpy()[row] for name in PLACE]
+            place[2] = (place[2] + first - (np.cumsum(counts) - counts)[row]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, place), pa.array((last - first).astype(np.int32))], [*PLACE, "windows"])
+
+    ordered = found.repartition("anchor").sortWithinPartitions("anchor", *PLACE)
+    return ordered.mapInArrow(run, "doc long, twin int, start int, windows int")
+
+
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Collect rows until an anchor ends after ``RESOLVE_ROWS``."""
+    held: pa.Table | None = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        held = rows if held is None else pa.concat_tables([held, rows])
+        anchors = held.column("anchor").to_numpy()
+        cut = int(np.searchsorted(anchors, anchors[-1])) if len(anchors) else 0
+        if cut >= RESOLVE_ROWS:
+            yield held.slice(0, cut).combine_chunks()
+            held = held.slice(cut)
+    if held is not None and len(held):
+        yield held.combine_chunks()
+
+
+def common_windows(found: DataFrame, kind: type, length: int) -> DataFrame:
+    """Single windows in ``found`` passages that occur in an earlier one, however many passages share an anchor."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            if not len(rows):
+                continue
+            items, sizes = _passage_items(rows, kind)
+            counts = rows.column("windows").to_numpy().astype(np.int64)
+            ids = gram_ids(item_ids(items), length)[ranges(np.cumsum(sizes) - sizes, counts)]
+            row = np.repeat(np.arange(len(rows)), counts)
+            place = [rows.column(name).to_numpy()[row] for name in PLACE]
+            place[2] = (place[2] + ranges(np.zeros(len(counts), np.int64), counts)).astype(np.int32)
+            anchor = rows.column("anchor").to_numpy()[row]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, [*place, anchor, signed(ids)])), [*PLACE, "anchor", "content"])
 
-def contested_segments(contents: DataFrame) -> DataFrame:
-    """First segments whose anchor also occurs with other content, with the number of such contents."""
-    crowded = contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1")
-    return contents.join(crowded, "anchor").select("anchor", "contents", "first.*")
+    windows = found.mapInArrow(run, "doc long, twin int, start int, anchor long, content long")
+    keys = ["anchor", "content"]
+    first = windows.groupBy(*keys).agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("places"))
+    again = windows.join(first.where("places > 1"), keys).where(F.struct(*PLACE) != F.col("first"))
+    return again.select(*PLACE, F.lit(1).alias("windows"))
 
 
-def spans_of(rows: DataFrame, length: int) -> DataFrame:
-    """Item ranges that runs of windows cover."""
-    return rows.select(*DOCUMENT, "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end"))
+def repeated_spans(docs: DataFrame, items: Items, kind: type, gram: int, length: int, resolver: Resolver) -> DataFrame:
+    """``keyed`` documents with ``spans``: item ranges covered by windows that started earlier, which may overlap."""
+    found = open_segments(docs, items, gram, length)
+    edges = passages(docs, found.where("kind = 'edge'").drop("kind"), items, length)
+    common = passages(docs, found.where("kind = 'common'").drop("kind"), items, length)
+    again = found.where("kind = 'copy'").select(*PLACE, "windows")
+    again = again.union(resolved_edges(edges, resolver, kind)).union(common_windows(common, kind, length))
+    covered_ranges = again.select(*DOCUMENT, "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end"))
+    return with_lists(docs, covered_ranges, "spans", "left")
 
 
 def with_lists(docs: DataFrame, rows: DataFrame, name: str, how: str) -> DataFrame:
