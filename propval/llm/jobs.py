@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from propval.llm import bpe, decontaminate, token_store
 from propval.llm.byte_repeats import remove_repeated_bytes
 from propval.llm.flat import map_texts
+from propval.llm.word_repeats import remove_repeated_words
 from propval.sources.sinks import new_run_folder
 
 
@@ -68,3 +69,9 @@ def byte_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that started earlier in the corpus."""
     found = remove_repeated_bytes(table(spark, base_dir, "documents"), keep=["doc_id"])
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the twenty-word passages that started earlier in the corpus."""
+    found = remove_repeated_words(table(spark, base_dir, "documents"), keep=["doc_id"])
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

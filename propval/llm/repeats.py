@@ -158,7 +158,8 @@ def passages(docs: DataFrame, parts: DataFrame, items: Items, length: int) -> Da
             yield pa.RecordBatch.from_arrays([*place, *(pa.array(part[n]) for n in ("start", "windows", "anchor")), cuts], names)
 
     names = [*PLACE, "windows", "anchor", "items"]
-    joined = with_lists(docs.select(*DOCUMENT, "text"), parts, "parts", "inner")
+    # All columns go along, so that Spark shuffles the texts once for every use.
+    joined = with_lists(docs, parts, "parts", "inner")
     return joined.mapInArrow(run, "doc long, twin int, start int, windows int, anchor long, items binary")
 
 
