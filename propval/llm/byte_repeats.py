@@ -67,7 +67,9 @@ def in_earlier_passage(length: int) -> repeats.Resolver:
     return resolve
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, keep: Sequence[str] | None = None) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, length: int = LENGTH, gram: int = GRAM, keep: Sequence[str] | None = None, often: int = repeats.COMMON
+) -> DataFrame:
     """``docs`` without the bytes of any ``length``-byte string that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or before in the same one.
@@ -75,6 +77,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRA
     ``n_bytes``, ``n_removed``, ``n_spans`` (runs cut out) and the remaining bytes as
     ``kept``.  A null text is empty.  Rows with equal id and text are one document and
     share its result.
+    ``often`` sets from how many contexts in a block an anchor counts as common; it does not change results.
     """
 
     def columns(rows: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> list:
@@ -87,5 +90,5 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRA
 
     keep = [c for c in (keep or docs.columns) if c not in repeats.DOCUMENT]
     texts = repeats.keyed(docs.select(*dict.fromkeys(["doc_id", "text", *keep])))
-    found = repeats.repeated_spans(texts, byte_items, np.uint8, gram, length, in_earlier_passage(length))
+    found = repeats.repeated_spans(texts, byte_items, np.uint8, gram, length, in_earlier_passage(length), often)
     return map_texts(found, columns, "n_bytes long, n_removed long, n_spans long, kept binary", keep=keep, reads=["spans"])

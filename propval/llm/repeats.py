@@ -32,6 +32,7 @@ from propval.llm.flat import (
     BLOCK_BYTES,
     BYTE_VALUES,
     gram_ids,
+    list_column,
     pair,
     ranges,
     signed,
@@ -48,6 +49,8 @@ PLACE = [*DOCUMENT, "start"]
 _POSITION_BITS = np.uint64(22)
 # An anchor with more different segments than this in one block of text is common.
 COMMON = 16
+# Windows of common anchors that are compared together.
+RUN = 8
 # Passages that a task resolves together, at least.
 RESOLVE_ROWS = 8192
 
@@ -100,11 +103,11 @@ def _turns(keys: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return order, turn
 
 
-def open_segments(docs: DataFrame, items: Items, gram: int, length: int) -> DataFrame:
+def open_segments(docs: DataFrame, items: Items, gram: int, length: int, often: int = COMMON) -> DataFrame:
     """Segments that are copies, or may hold windows of others; saved.
 
     ``kind`` is "copy" where the same content started earlier, "edge" for the first of
-    its content whose anchor has other contents too, and "common" for those of common anchors.
+    its content whose anchor has other contents too, and "common" for those of anchors with more than ``often`` contents in one block.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,8 +122,8 @@ def open_segments(docs: DataFrame, items: Items, gram: int, length: int) -> Data
                 new = np.flatnonzero(~copy)
                 turn = np.zeros(len(copy), np.int64)
                 turn[new] = _turns(anchor[new])[1]
-                common = np.isin(anchor, anchor[turn >= COMMON])
-                apart = copy | (turn >= COMMON)
+                common = np.isin(anchor, anchor[turn >= often])
+                apart = copy | (turn >= often)
                 route = np.where(apart, pair(content, starts.astype(np.uint64)), anchor)
                 found_columns = [doc[row], twin[row], start.astype(np.int32), counts.astype(np.int32)]
                 found_columns += [signed(anchor), signed(content), signed(route), copy, common]
@@ -140,7 +143,7 @@ def open_segments(docs: DataFrame, items: Items, gram: int, length: int) -> Data
         .withColumn("several", F.min("content").over(same_anchor) != F.max("content").over(same_anchor))
     )
     kind = F.when(F.col("copy"), "copy").when(F.col("common"), "common").when(F.col("several"), "edge")
-    return save(found.select(*PLACE, "windows", "anchor", kind.alias("kind")).where("kind IS NOT NULL"), "segments")
+    return save(found.select(*PLACE, "windows", "anchor", "content", kind.alias("kind")).where("kind IS NOT NULL"), "segments")
 
 
 def passages(docs: DataFrame, parts: DataFrame, items: Items, length: int) -> DataFrame:
@@ -205,8 +208,12 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield held.combine_chunks()
 
 
-def common_windows(found: DataFrame, kind: type, length: int) -> DataFrame:
-    """Single windows in ``found`` passages that occur in an earlier one, however many passages share an anchor."""
+def common_windows(found: DataFrame, kind: type, gram: int, length: int) -> DataFrame:
+    """Runs of windows in ``found`` passages that occur in an earlier one, however many passages share an anchor.
+
+    Windows are compared eight at a time, in runs counted from the anchor, and one by
+    one only in runs that are new.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,28 +221,61 @@ def common_windows(found: DataFrame, kind: type, length: int) -> DataFrame:
             if not len(rows):
                 continue
             items, sizes = _passage_items(rows, kind)
+            first = np.cumsum(sizes) - sizes
             counts = rows.column("windows").to_numpy().astype(np.int64)
-            ids = gram_ids(item_ids(items), length)[ranges(np.cumsum(sizes) - sizes, counts)]
+            anchors = rows.column("anchor").to_numpy()
+            ids = item_ids(items)
+            owner = np.repeat(np.arange(len(rows)), sizes)[: len(ids) - gram + 1]
+            here = np.flatnonzero(signed(gram_ids(ids, gram)) == anchors[owner])
+            anchor_at = here[np.searchsorted(owner[here], np.arange(len(rows)))]
+            at = ranges(first, counts)
             row = np.repeat(np.arange(len(rows)), counts)
-            place = [rows.column(name).to_numpy()[row] for name in PLACE]
-            place[2] = (place[2] + ranges(np.zeros(len(counts), np.int64), counts)).astype(np.int32)
-            anchor = rows.column("anchor").to_numpy()[row]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, [*place, anchor, signed(ids)])), [*PLACE, "anchor", "content"])
+            turn = (at - anchor_at[row]) // RUN
+            starts = np.flatnonzero(np.append(True, (turn[1:] != turn[:-1]) | (row[1:] != row[:-1])))
+            bounds = np.append(starts, len(at))
+            windows = gram_ids(ids, length)[at]
+            content = pair(pair(windows[starts], windows[bounds[1:] - 1]), np.diff(bounds).astype(np.uint64))
+            place = [rows.column(name).to_numpy()[row[starts]] for name in PLACE]
+            place[2] = (place[2] + at[starts] - first[row[starts]]).astype(np.int32)
+            columns = [*place, np.diff(bounds).astype(np.int32), anchors[row[starts]], signed(content)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), list_column(signed(windows), bounds)], names)
+
+    names = [*PLACE, "windows", "anchor", "content", "each"]
+    runs = found.mapInArrow(run, "doc long, twin int, start int, windows int, anchor long, content long, each array<long>")
+    first = first_places(runs)
+    single = (
+        new_places(runs, first)
+        .select(*PLACE, "anchor", F.posexplode("each").alias("i", "content"))
+        .select(*DOCUMENT, (F.col("start") + F.col("i")).alias("start"), F.lit(1).alias("windows"), "anchor", "content")
+    )
+    return later_places(runs, first).union(later_places(single, first_places(single)))
+
+
+def first_places(rows: DataFrame) -> DataFrame:
+    """For each content the first place and the number of places."""
+    return rows.groupBy("anchor", "content").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("places"))
+
+
+def later_places(rows: DataFrame, first: DataFrame) -> DataFrame:
+    """Windows in ``rows`` whose content has an earlier place."""
+    again = rows.join(first.where("places > 1"), ["anchor", "content"]).where(F.struct(*PLACE) != F.col("first"))
+    return again.select(*PLACE, "windows")
+
 
-    windows = found.mapInArrow(run, "doc long, twin int, start int, anchor long, content long")
-    keys = ["anchor", "content"]
-    first = windows.groupBy(*keys).agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("places"))
-    again = windows.join(first.where("places > 1"), keys).where(F.struct(*PLACE) != F.col("first"))
-    return again.select(*PLACE, F.lit(1).alias("windows"))
+def new_places(rows: DataFrame, first: DataFrame) -> DataFrame:
+    """The first of each content in ``rows``."""
+    return rows.join(first, ["anchor", "content"]).where(F.struct(*PLACE) == F.col("first"))
 
 
-def repeated_spans(docs: DataFrame, items: Items, kind: type, gram: int, length: int, resolver: Resolver) -> DataFrame:
+def repeated_spans(docs: DataFrame, items: Items, kind: type, gram: int, length: int, resolver: Resolver, often: int = COMMON) -> DataFrame:
     """``keyed`` documents with ``spans``: item ranges covered by windows that started earlier, which may overlap."""
-    found = open_segments(docs, items, gram, length)
-    edges = passages(docs, found.where("kind = 'edge'").drop("kind"), items, length)
-    common = passages(docs, found.where("kind = 'common'").drop("kind"), items, length)
-    again = found.where("kind = 'copy'").select(*PLACE, "windows")
-    again = again.union(resolved_edges(edges, resolver, kind)).union(common_windows(common, kind, length))
+    found = open_segments(docs, items, gram, length, often)
+    edges = passages(docs, found.where("kind = 'edge'").drop("kind", "content"), items, length)
+    crowd = found.where("kind = 'common'").drop("kind")
+    first = first_places(crowd)
+    common = passages(docs, new_places(crowd, first).select(*PLACE, "windows", "anchor"), items, length)
+    again = found.where("kind = 'copy'").select(*PLACE, "windows").union(later_places(crowd, first))
+    again = again.union(resolved_edges(edges, resolver, kind)).union(common_windows(common, kind, gram, length))
     covered_ranges = again.select(*DOCUMENT, "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end"))
     return with_lists(docs, covered_ranges, "spans", "left")
 

@@ -35,7 +35,9 @@ def in_earlier_passage(length: int) -> repeats.Resolver:
     return resolve
 
 
-def remove_repeated_words(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, keep: Sequence[str] | None = None) -> DataFrame:
+def remove_repeated_words(
+    docs: DataFrame, length: int = LENGTH, gram: int = GRAM, keep: Sequence[str] | None = None, often: int = repeats.COMMON
+) -> DataFrame:
     """``docs`` without the words of any ``length``-word passage that also starts earlier.
 
     Words are what ASCII white space separates, compared as they are.  Earlier means in
@@ -43,6 +45,7 @@ def remove_repeated_words(docs: DataFrame, length: int = LENGTH, gram: int = GRA
     on the input, overlaps count, and none crosses documents.  Adds ``n_words``,
     ``n_removed`` and the remaining words, joined by single spaces, as ``kept``.  A null
     text has no words.  Rows with equal id and text are one document and share its result.
+    ``often`` sets from how many contexts in a block an anchor counts as common; it does not change results.
     """
 
     def columns(rows: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> list:
@@ -59,5 +62,5 @@ def remove_repeated_words(docs: DataFrame, length: int = LENGTH, gram: int = GRA
 
     keep = [c for c in (keep or docs.columns) if c not in repeats.DOCUMENT]
     texts = repeats.keyed(docs.select(*dict.fromkeys(["doc_id", "text", *keep])))
-    found = repeats.repeated_spans(texts, word_items, np.uint64, gram, length, in_earlier_passage(length))
+    found = repeats.repeated_spans(texts, word_items, np.uint64, gram, length, in_earlier_passage(length), often)
     return map_texts(found, columns, "n_words long, n_removed long, kept string", keep=keep, reads=["spans"])
