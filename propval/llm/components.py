@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +36,14 @@ def components(links: DataFrame) -> DataFrame:
                 edges.select("b", "b").distinct()
             )
         before = now
+
+
+def local_components(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the first row that it reaches."""
+    labels = np.arange(len(linked))
+    linked = linked | np.eye(len(linked), dtype=bool)
+    while True:
+        least = np.where(linked, labels, len(labels)).min(axis=1)
+        if (least == labels).all():
+            return labels
+        labels = least

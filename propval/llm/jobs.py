@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propval.llm import bpe, decontaminate, token_store
+from propval.llm import bpe, decontaminate, near_copies, token_store
 from propval.llm.byte_repeats import remove_repeated_bytes
 from propval.llm.flat import map_texts
 from propval.llm.word_repeats import remove_repeated_words
@@ -75,3 +75,8 @@ def word_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without the twenty-word passages that started earlier in the corpus."""
     found = remove_repeated_words(table(spark, base_dir, "documents"), keep=["doc_id"])
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles, and the one to keep of each."""
+    return near_copies.near_copies(table(spark, base_dir, "documents"), keep=["doc_id"])

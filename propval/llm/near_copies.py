@@ -2,19 +2,21 @@
 
 Every hash function gives two signature values, its smallest and its largest value
 over a document's shingles.  Documents that agree in a band of four values are
-candidates; every link is confirmed on the full shingle sets.
+candidates, and candidates of candidates form a family.  The full shingle sets of a
+family are compared exactly, in blocks, so every link is confirmed and none is missed
+because a family is large.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propval.llm.components import components
+from propval.llm.components import components, local_components
 from propval.llm.flat import LOWER, SPACE_SEPARATED, gram_ids, list_column, map_texts, mix, pair, ranges, signed, span_hashes, word_spans
 from propval.llm.saved import save
 
@@ -22,8 +24,9 @@ SHINGLE = 5
 PERCENT = 75
 # 32 bands of four values miss a pair at 75 % similarity with probability 5e-6.
 BANDS, HASHES_PER_BAND = 32, 2
-# Members of a group that one task compares with the group's hub.
-MEMBERS = 512
+# Members of a family in one block; a task compares two blocks.
+BLOCK = 256
+COLUMNS = 8192
 
 _FACTORS = np.random.default_rng(4099).integers(1, 2**63, BANDS * HASHES_PER_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -82,3 +85,81 @@ def sketches(docs: DataFrame) -> DataFrame:
         return [sizes, *map(signed, digests), list_column(signed(bands), band_bounds)]
 
     return map_texts(docs, columns, "n_shingles long, digest long, digest2 long, bands array<long>", keep=["doc_id"])
+
+
+def links_in_block(bounds: np.ndarray, shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Matrix of which sets share at least ``percent`` of their union."""
+    sizes = np.diff(bounds)
+    _, code, seen = np.unique(shingles, return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(sizes)), sizes), seen[code] > 1
+    _, code = np.unique(code[shared], return_inverse=True)
+    row = row[shared]
+    order = np.argsort(code, kind="stable")
+    row, code = row[order], code[order]
+    common = np.zeros((len(sizes), len(sizes)), np.float32)
+    for first in range(0, int(code[-1]) + 1 if len(code) else 0, COLUMNS):
+        a, b = np.searchsorted(code, [first, first + COLUMNS])
+        has = np.zeros((len(sizes), min(COLUMNS, int(code[-1]) + 1 - first)), np.float32)
+        has[row[a:b], code[a:b] - first] = 1
+        common += has @ has.T
+    common = common.astype(np.int64)
+    union = sizes[:, None] + sizes[None, :] - common
+    return (100 * common >= percent * union) & (common > 0)
+
+
+def confirmed_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect what is linked within each family of ``members`` (family, doc, shingles)."""
+    sizes = members.groupBy("family").agg(F.count("*").alias("n"))
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = members.join(sizes, "family").withColumn("block", F.pmod(F.hash("doc"), blocks))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc", "shingles")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc").combine_chunks()
+        doc, sets = rows.column("doc").to_numpy(), rows.column("shingles").combine_chunks()
+        sets = sets.chunk(0) if isinstance(sets, pa.ChunkedArray) else sets
+        bounds = np.append(0, np.cumsum(sets.value_lengths().to_numpy(zero_copy_only=False)))
+        label = local_components(links_in_block(bounds, sets.flatten().to_numpy(), percent))
+        linked = label != np.arange(len(label))
+        return pa.table({"a": doc[linked], "b": doc[label[linked]]})
+
+    return dealt.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def near_copies(docs: DataFrame, percent: int = PERCENT, keep: Sequence[str] | None = None) -> DataFrame:
+    """``docs`` with ``n_shingles``, the ``component_id`` they belong to and whether they are ``kept``.
+
+    Words are what ASCII white space separates, without regard to case in A-Z; a
+    document's set holds its distinct five-word shingles.  Two documents are linked when
+    they share at least ``percent`` of all their shingles, and a component holds all that
+    links connect; its smallest ``doc_id`` names it and is kept.  Documents without words,
+    and rows without an id, are linked with nothing.  Rows with one id are one document.
+    """
+    sketched = save(sketches(docs).where("doc_id IS NOT NULL"), "sketches")
+    digest = ["digest", "digest2", "n_shingles"]
+    filled = sketched.where("n_shingles > 0")
+    sets = filled.groupBy(*digest).agg(F.min("doc_id").alias("doc"), F.min("bands").alias("bands"))
+    equal = filled.join(sets.drop("bands"), digest).where("doc_id != doc").select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
+    bands = sets.select("doc", F.explode("bands").alias("band"))
+    hubs = bands.groupBy("band").agg(F.min("doc").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    candidates = bands.join(hubs, "band").where("doc != hub").select(F.col("doc").alias("a"), F.col("hub").alias("b")).distinct()
+    families = components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+
+    def columns(_: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> list:
+        shingles, at = shingle_sets(data, bounds)
+        return [list_column(signed(shingles), at)]
+
+    texts = docs.select("doc_id", "text").join(families, "doc_id")
+    members = map_texts(texts, columns, "shingles array<long>", keep=["doc_id", "family"]).withColumnRenamed("doc_id", "doc")
+    found = components(confirmed_links(save(members, "shingle-sets"), percent).union(equal))
+    found = found.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
+    keep = [c for c in (keep or docs.columns) if c not in ("n_shingles", "component_id", "kept")]
+    sizes = sketched.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")).join(found, "doc_id", "left")
+    return (
+        docs.select(*keep)
+        .join(sizes, "doc_id", "left")
+        .withColumn("n_shingles", F.coalesce("n_shingles", F.lit(0)).cast("long"))
+        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
+    )
