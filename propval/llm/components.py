@@ -43,7 +43,7 @@ def local_components(linked: np.ndarray) -> np.ndarray:
     labels = np.arange(len(linked))
     linked = linked | np.eye(len(linked), dtype=bool)
     while True:
-        least = np.where(linked, labels, len(labels)).min(axis=1)
+        least = np.where(linked, labels, len(labels)).min(axis=1, initial=len(labels))
         if (least == labels).all():
             return labels
         labels = least

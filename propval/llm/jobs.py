@@ -12,12 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propval.llm import bpe, decontaminate, near_copies, token_store
+from propval.llm import bpe, decontaminate, languages, near_copies, token_store, token_trees, url_rules, vector_copies
 from propval.llm.byte_repeats import remove_repeated_bytes
 from propval.llm.flat import map_texts
 from propval.llm.word_repeats import remove_repeated_words
 from propval.sources.sinks import new_run_folder
 
+PAGE_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+# E-mail addresses and long hexadecimal keys, and what a cleaned corpus has in their place.
+MASKS = ((r"[A-Za-z0-9._+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+", "<email>"), (r"\b[0-9a-f]{32,64}\b", "<key>"))
+
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
@@ -80,3 +84,29 @@ def word_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles, and the one to keep of each."""
     return near_copies.near_copies(table(spark, base_dir, "documents"), keep=["doc_id"])
+
+
+def vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of nearly equal embeddings of one label, and the one to keep of each."""
+    return vector_copies.near_vectors(table(spark, base_dir, "embeddings"), keep=["vec_id"])
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, by a model that never saw one document in five."""
+    docs = table(spark, base_dir, "documents").withColumn("held_out", languages.held_out())
+    model = languages.fit_languages(docs.where("NOT held_out"))
+    return languages.predict_languages(docs, model, keep=["doc_id", "held_out"])
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages may enter the corpus by their address and that of their aliases."""
+    pages = table(spark, base_dir, "pages").select("page_id", "url", "html")
+    return url_rules.judge_pages(pages, PAGE_RULES).drop("url")
+
+
+def masked_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token counts of all documents before and after e-mail addresses and keys are masked."""
+    docs = table(spark, base_dir, "documents").withColumn("edits", token_trees.masking_edits("text", MASKS))
+    definition = bpe.read_vocabulary(bpe.vocabulary_path())
+    found = docs.withColumn("n_edits", F.coalesce(F.size("edits"), F.lit(0)).cast("long"))
+    return token_trees.count_after_edits(found, definition, keep=["doc_id", "n_edits"])
