@@ -21,8 +21,8 @@ from propval.llm.flat import list_column, map_texts, ranges, span_hashes
 from propval.llm.pretokens import drop_inner, piece_starts, stretches
 
 NO_RANK = np.iinfo(np.int64).max
-CACHE_SLOTS = 1 << 22
-CACHE_IDS = 1 << 24
+CACHE_SLOTS = 1 << 21
+CACHE_IDS = 1 << 22
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -142,7 +142,7 @@ class PieceIds:
         starts = drop_inner(piece_starts(data, cuts), special_at, len(self.special))
         ends = np.append(starts[1:], len(data)) if len(starts) else starts
         hashes = span_hashes(data, starts, ends)
-        slots = (hashes >> np.uint64(42)).astype(np.int64)
+        slots = (hashes >> np.uint64(43)).astype(np.int64)
         entries = self.entries[slots]
         missing = np.flatnonzero((self.hashes[slots] != hashes) | (hashes == 0))
         if len(missing):

@@ -94,14 +94,16 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> L
     rows = map_texts(chosen, columns, "shares array<float>", keep=["lang"]).toArrow()
     if not len(rows):
         return LanguageModel(languages[:1], np.zeros((1, 0)), np.zeros((FEATURES + 1, 0)))
-    x = np.concatenate([c.flatten().to_numpy() for c in rows.column("shares").chunks]).reshape(-1, FEATURES).astype(np.float64)
+    x = np.concatenate([c.flatten().to_numpy() for c in rows.column("shares").chunks]).reshape(-1, FEATURES)
     label = np.searchsorted(languages, rows.column("lang").to_pylist())
     # Every language weighs the same, however many examples it has.
     weight = 1 / np.maximum(np.bincount(label, minlength=len(languages)), 1)[label]
-    x = np.hstack([x, np.ones((len(x), 1))])
+    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     code = codewords(len(languages))
-    scaled = x.T * weight
-    weights = np.linalg.solve(scaled @ x + RIDGE / FEATURES * np.eye(FEATURES + 1), scaled @ code[label])
+    scaled = x.T * weight.astype(np.float32)
+    products = (scaled @ x).astype(np.float64)
+    products[np.diag_indices_from(products)] += RIDGE / FEATURES
+    weights = np.linalg.solve(products, scaled @ code[label])
     return LanguageModel(languages, code, weights)
 
 
