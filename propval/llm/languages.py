@@ -96,15 +96,37 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> L
         return LanguageModel(languages[:1], np.zeros((1, 0)), np.zeros((FEATURES + 1, 0)))
     x = np.concatenate([c.flatten().to_numpy() for c in rows.column("shares").chunks]).reshape(-1, FEATURES)
     label = np.searchsorted(languages, rows.column("lang").to_pylist())
+    del rows
     # Every language weighs the same, however many examples it has.
-    weight = 1 / np.maximum(np.bincount(label, minlength=len(languages)), 1)[label]
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    weight = (1 / np.maximum(np.bincount(label, minlength=len(languages)), 1)[label]).astype(np.float32)
     code = codewords(len(languages))
-    scaled = x.T * weight.astype(np.float32)
-    products = (scaled @ x).astype(np.float64)
-    products[np.diag_indices_from(products)] += RIDGE / FEATURES
-    weights = np.linalg.solve(products, scaled @ code[label])
-    return LanguageModel(languages, code, weights)
+    return LanguageModel(languages, code, fit_bits(x, code[label].astype(np.float32), weight))
+
+
+def fit_bits(x: np.ndarray, bits: np.ndarray, weight: np.ndarray, rounds: int = 200) -> np.ndarray:
+    """Ridge regression of each bit on the rows of ``x`` and a constant, by conjugate gradients.
+
+    It needs no matrix of features by features.
+    """
+
+    def across(errors: np.ndarray) -> np.ndarray:
+        errors = errors * weight[:, None]
+        return np.vstack([x.T @ errors, errors.sum(axis=0, keepdims=True)])
+
+    weights = np.zeros((x.shape[1] + 1, bits.shape[1]), np.float32)
+    rest = across(bits)
+    way, size = rest.copy(), (rest**2).sum(axis=0)
+    enough = 1e-8 * size
+    for _ in range(rounds):
+        moved = across(x @ way[:-1] + way[-1]) + np.float32(RIDGE / FEATURES) * way
+        step = size / np.maximum((way * moved).sum(axis=0), 1e-30)
+        weights += step * way
+        rest -= step * moved
+        before, size = size, (rest**2).sum(axis=0)
+        if (size <= enough).all():
+            break
+        way = rest + size / np.maximum(before, 1e-30) * way
+    return weights.astype(np.float64)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] | None = None) -> DataFrame:
