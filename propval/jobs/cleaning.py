@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propval import config
+from propval.functions.numeric import ratio
 from propval.operators import clean, currency, dedupe, patches
 from propval.operators.outliers import filter_zone_deviation as _zone_deviation
 from propval.operators.features import ratio_features as _ratio_features
@@ -249,7 +250,7 @@ def sanitize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     from propval.operators.text import text_features
 
     df = _ratio_features(text_features(tables.listings(spark, base_dir)))
-    df = df.withColumns({"price_m2": F.col("price") / F.col("surface_covered")})
+    df = df.withColumns({"price_m2": ratio("price", "surface_covered")})
     flags = ["needs_work", "like_new", "is_duplex", "in_premium_zone"]
     return clean.sanitize_features(
         df.select("id", "rooms", "bedrooms", "bathrooms", "surface_total", "surface_covered", "price_m2",

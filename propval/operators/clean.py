@@ -213,9 +213,12 @@ def order_areas(df: DataFrame) -> DataFrame:
 
 def reconcile_counts(df: DataFrame) -> DataFrame:
     """Make counts consistent: swap beds over rooms, bump equal rooms, studio and parking rules."""
-    t = F.col("property_type")
-    parking = F.coalesce(t == "Cochera", F.lit(False))
-    apartment = F.coalesce(t == "Departamento", F.lit(False))
+    return set_fixed_counts(order_counts(df))
+
+
+def order_counts(df: DataFrame) -> DataFrame:
+    """Swap more bedrooms than rooms, and add a room where both are equal; parking stays as it is."""
+    parking = F.coalesce(F.col("property_type") == "Cochera", F.lit(False))
     swap = ~parking & F.coalesce(F.col("bedrooms") > F.col("rooms"), F.lit(False))
     df = df.withColumns(
         {
@@ -225,9 +228,16 @@ def reconcile_counts(df: DataFrame) -> DataFrame:
         }
     )
     bump = ~parking & F.coalesce(F.col("bedrooms") == F.col("rooms"), F.lit(False))
-    df = df.withColumns(
+    return df.withColumns(
         {"rooms": F.when(bump, F.col("bedrooms") + 1).otherwise(F.col("rooms")), "rooms_bumped": bump}
     )
+
+
+def set_fixed_counts(df: DataFrame) -> DataFrame:
+    """Counts of one-room apartments and of parking spaces, which are always the same."""
+    t = F.col("property_type")
+    parking = F.coalesce(t == "Cochera", F.lit(False))
+    apartment = F.coalesce(t == "Departamento", F.lit(False))
     studio = ~parking & apartment & F.coalesce(F.col("rooms") == 1, F.lit(False))
     studio_changed = studio & ~(
         F.col("bedrooms").eqNullSafe(0.0) & F.col("bathrooms").eqNullSafe(1.0)

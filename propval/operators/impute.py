@@ -115,14 +115,15 @@ def repair_rooms_by_bin_median(df: DataFrame, fit_on: DataFrame | None = None, q
     return j.withColumn("rooms", F.when(one, F.col("_bin_rooms")).otherwise(F.col("rooms"))).drop("_bin", "_bin_rooms")
 
 
-def impute_by_mode(df: DataFrame, donors: DataFrame, house_rule: bool = False) -> DataFrame:
+def impute_by_mode(df: DataFrame, donors: DataFrame, house_rule: bool = False, fit_on: DataFrame | None = None) -> DataFrame:
     """Donor-mode imputation of counts (rooms by bedrooms, bedrooms by rooms, baths by bedrooms).
 
     Donors are complete rows (e.g. train and score together).  Order: rooms,
     the one-room repair for houses, bedrooms, the swap / +1 rules, bathrooms,
-    the studio rule; missing modes fall back to 1.
+    the studio rule; missing modes fall back to 1.  The one-room repair takes
+    its area deciles from ``fit_on``, by default from ``df``.
     """
-    from propval.operators.clean import reconcile_counts
+    from propval.operators.clean import order_counts, set_fixed_counts
 
     complete = donors.na.drop(subset=list(config.COUNT_COLUMNS))
     rooms_by_beds = mode_by(complete, ["bedrooms"], "rooms", "_m_rooms")
@@ -134,14 +135,15 @@ def impute_by_mode(df: DataFrame, donors: DataFrame, house_rule: bool = False) -
         "rooms", F.coalesce(F.col("rooms"), F.col("_m_rooms"), F.lit(1.0))
     ).drop("_m_rooms")
     if house_rule:
-        out = repair_rooms_by_bin_median(out)
+        out = repair_rooms_by_bin_median(out, fit_on)
     out = out.join(fitted(beds_by_rooms), "rooms", "left").withColumn(
         "bedrooms", F.coalesce(F.col("bedrooms"), F.col("_m_beds"), F.lit(1.0))
     ).drop("_m_beds")
+    out = order_counts(out)
     out = out.join(fitted(baths_by_beds), "bedrooms", "left").withColumn(
         "bathrooms", F.coalesce(F.col("bathrooms"), F.col("_m_baths"), F.lit(1.0))
     ).drop("_m_baths")
-    return reconcile_counts(out)
+    return set_fixed_counts(out)
 
 
 def impute_areas(df: DataFrame, drop_missing: bool = True, fit_on: DataFrame | None = None, use_means: bool = True) -> DataFrame:

@@ -203,15 +203,13 @@ def prune_features(
     seed: int = 42,
     params: dict | None = None,
     target: str = "price",
-    max_rounds: int = 30,
 ):
     """Refit and drop every predictor with importance below ``threshold`` until none drops.
 
     Each round reselects the complete rows for the current predictors (fewer
     predictors can only add rows), fits on the fitting part of the seeded
-    split and reads the importances.  ``max_rounds`` bounds the loop; each
-    round removes at least one predictor, so it ends after at most
-    ``len(candidates)`` rounds anyway.  Returns ``(kept, rounds, model, holdout, rmse)``.
+    split and reads the importances.  Each round removes at least one predictor,
+    so the loop ends after at most ``len(candidates)`` rounds.  Returns ``(kept, rounds, model, holdout, rmse)``.
     """
     predictors = sorted(candidates)
     rounds = 0
@@ -220,7 +218,7 @@ def prune_features(
         model, holdout, rmse = train_forest(df, predictors, fraction, seed, params, target)
         imp = importances(model, predictors)
         weak = [p for p, v in imp if v < threshold]
-        if not weak or rounds >= max_rounds or len(weak) == len(predictors):
+        if not weak or len(weak) == len(predictors):
             return imp, rounds, model, holdout, rmse
         predictors = sorted(p for p in predictors if p not in weak)
 

@@ -27,14 +27,19 @@ SEGMENT_TYPES = {"house": ("Casa",), "apartment": ("Departamento",), "parking":
 ZONE_KEYS = ("l3", "property_type")
 
 
+def _typed(df: DataFrame) -> DataFrame:
+    """Type indicators, with PH units still flagged although they count as houses."""
+    return clean.one_hot(df.withColumnRenamed("is_ph", "was_ph")).withColumn("is_ph", F.col("was_ph")).drop("was_ph")
+
+
 def _prepare(train: DataFrame, score: DataFrame, patch_table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Scope, fixed-rate conversion, location repair, type indicators, patches, invalid values."""
     train = currency.convert_fixed_rate(clean.filter_market(train))
     score = clean.drop_scope_columns(score).drop("currency").withColumn("was_converted", F.lit(False))
     train = repair_locations(clean.recode_ph(train, "Casa"), drop_incomplete=True)
     score = repair_locations(clean.recode_ph(score, "Casa"), drop_incomplete=False)
-    train = patches.apply_patches(clean.one_hot(train), patch_table, "train")
-    score = patches.apply_patches(clean.one_hot(score), patch_table, "score")
+    train = patches.apply_patches(_typed(train), patch_table, "train")
+    score = patches.apply_patches(_typed(score), patch_table, "score")
 
     def invalidate(df: DataFrame, drop: bool) -> DataFrame:
         df = clean.null_placeholder_prices(clean.null_invalid_areas(clean.null_invalid_counts(df, COUNT_RULES)), None)
@@ -58,7 +63,7 @@ def _segment(train: DataFrame, score: DataFrame, segment: str) -> tuple[DataFram
         house = segment == "house"
         donors = cut_lineage(donors)
         tr = cut_lineage(impute.impute_by_mode(tr, donors, house_rule=house))
-        sc = cut_lineage(impute.impute_by_mode(sc, donors, house_rule=house))
+        sc = cut_lineage(impute.impute_by_mode(sc, donors, house_rule=house, fit_on=tr))
     sc = impute.impute_areas(sc, drop_missing=False, use_means=False)
     tr = impute.impute_areas(tr, drop_missing=True, use_means=False)
     if segment != "parking":

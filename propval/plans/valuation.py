@@ -95,7 +95,9 @@ class Inputs:
 def _scope(inp: Inputs) -> tuple[DataFrame, DataFrame]:
     """Patches, market scope, repost collapse and currency conversion."""
     train = patches.apply_patches(inp.train, inp.patches, "train")
-    score = patches.apply_patches(inp.score, inp.patches, "score")
+    # Every score listing is priced in the segment of its own type, so patches neither delete nor retype it.
+    cells = inp.patches.where((F.col("action") == "set") & (F.col("field") != "property_type"))
+    score = patches.apply_patches(inp.score, cells, "score")
     train = dedupe.dedupe_postings(clean.filter_market(train))
     score = dedupe.count_postings(clean.drop_scope_columns(score))
     train = currency.convert_currency(train, inp.rates)

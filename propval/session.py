@@ -44,11 +44,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast of ``df`` only when it provably has at most ``max_rows`` rows.
 
-    The bound is checked with ``limit(max_rows + 1).count()``; larger inputs
+    The rows are counted where they are, so only counts are moved; larger inputs
     are returned as they are and joined by a shuffle (AQE may still convert
     them at run time from measured sizes).
     """
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -74,7 +74,10 @@ class DedupeSink:
         reduced.unpersist()
         log = spark.read.schema(_log_schema()).parquet(self.log_path).where(F.col("bucket").isin(touched))
         survivors = dedupe_postings(log.drop("bucket", "batch_id")).select(*RESULT_COLUMNS)
-        _overwrite_partitions(survivors.withColumn("bucket", text_bucket(self.buckets)), self.result_path, ("bucket",))
+        # A row without an id keeps every touched bucket in the write, so one that lost its last text is cleared.
+        markers = spark.createDataFrame([(b,) for b in touched], "bucket int")
+        rows = survivors.withColumn("bucket", text_bucket(self.buckets)).unionByName(markers, allowMissingColumns=True)
+        _overwrite_partitions(rows, self.result_path, ("bucket",))
 
 
 def _log_schema() -> T.StructType:
@@ -112,4 +115,4 @@ def start_dedupe_stream(
 def survivors(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current survivor table of a deduplication stream."""
     schema = "id long, start_date date, title string, description string, price double, n_postings long, bucket int"
-    return spark.read.schema(schema).parquet(f"{state_dir}/result").select(*RESULT_COLUMNS)
+    return spark.read.schema(schema).parquet(f"{state_dir}/result").where("id IS NOT NULL").select(*RESULT_COLUMNS)

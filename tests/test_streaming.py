@@ -77,3 +77,20 @@ def test_replayed_batch_is_not_counted_twice(spark):
     expected = dedupe_postings(spark.createDataFrame(rows, LISTING_SCHEMA)).select(*RESULT_COLUMNS)
     assert _same(got, expected)
     assert got.where(F.col("id") == 4).first()["n_postings"] == 4
+
+
+def test_text_whose_only_survivor_vanishes_is_cleared(spark):
+    """Two made-up copies without a price: alone the first survives, together none does."""
+    fields = [f.name for f in LISTING_SCHEMA.fields]
+    day = dt.date(2020, 1, 1)
+    rows = [
+        tuple(dict(id=i, start_date=day, end_date=day, created_on=day, title="PH", description="solo").get(f) for f in fields)
+        for i in (1, 2)
+    ]
+    expected = dedupe_postings(spark.createDataFrame(rows, LISTING_SCHEMA)).select(*RESULT_COLUMNS)
+    for buckets in (1, 64):
+        run = tempfile.mkdtemp(prefix="stream-")
+        sink = DedupeSink(os.path.join(run, "log"), os.path.join(run, "result"), buckets=buckets)
+        for batch, row in enumerate(rows):
+            sink(spark.createDataFrame([row], LISTING_SCHEMA), batch)
+        assert _same(survivors(spark, run), expected)
