@@ -20,7 +20,7 @@ from propval.sources.sinks import new_run_folder
 
 PAGE_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 # E-mail addresses and long hexadecimal keys, and what a cleaned corpus has in their place.
-MASKS = ((r"[A-Za-z0-9._+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+", "<email>"), (r"\b[0-9a-f]{32,64}\b", "<key>"))
+MASKS = ((r"(?<![A-Za-z0-9._+-])[A-Za-z0-9._+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+", "<email>"), (r"\b[0-9a-f]{32,64}\b", "<key>"))
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
