@@ -50,7 +50,7 @@ _POSITION_BITS = np.uint64(22)
 # An anchor with more different segments than this in one block of text is common.
 COMMON = 16
 # Windows of common anchors that are compared together.
-RUN = 8
+RUN = 16
 # Passages that a task resolves together, at least.
 RESOLVE_ROWS = 8192
 
@@ -211,7 +211,7 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def common_windows(found: DataFrame, kind: type, gram: int, length: int) -> DataFrame:
     """Runs of windows in ``found`` passages that occur in an earlier one, however many passages share an anchor.
 
-    Windows are compared eight at a time, in runs counted from the anchor, and one by
+    Windows are compared sixteen at a time, in runs counted from the anchor, and one by
     one only in runs that are new.
     """
 
@@ -241,7 +241,11 @@ def common_windows(found: DataFrame, kind: type, gram: int, length: int) -> Data
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), list_column(signed(windows), bounds)], names)
 
     names = [*PLACE, "windows", "anchor", "content", "each"]
-    runs = found.mapInArrow(run, "doc long, twin int, start int, windows int, anchor long, content long, each array<long>")
+    # Three plans below read the runs, so they are written once.
+    runs = save(
+        found.mapInArrow(run, "doc long, twin int, start int, windows int, anchor long, content long, each array<long>"),
+        "common-runs",
+    )
     first = first_places(runs)
     single = (
         new_places(runs, first)
