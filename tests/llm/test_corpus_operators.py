@@ -89,13 +89,14 @@ def test_near_copies(docs, texts):
 
 
 def test_contamination_in_one_and_several_passes(spark, docs, texts):
-    words = texts[3].split()
+    long = next(i for i, text in enumerate(texts) if len(text.split()) > 20)
+    words = texts[long].split()
     upper = re.sub("[a-z]", lambda m: m[0].upper(), " ".join(words[2:15]))
     items = [(1, upper), (2, "two"), (None, " ".join(words[:12])), (4, None), (5, "")]
     bench = spark.createDataFrame(items, "item_id long, text string")
     once = mark_contamination(docs, bench).select("doc_id", "n_words", "hit_words", "items")
     found = {r["doc_id"]: r for r in once.collect()}
-    assert found[3]["hit_words"] == list(range(15)) and set(found[3]["items"]) == {"", "1"}
+    assert found[long]["hit_words"] == list(range(15)) and set(found[long]["items"]) == {"", "1"}
     assert found[texts.index("One TWO")]["hit_words"] == [1]
     several = mark_contamination(docs, bench, pass_chars=20).select(*once.columns)
     order = {r["doc_id"]: (sorted(r["hit_words"]), sorted(r["items"])) for r in several.collect()}
