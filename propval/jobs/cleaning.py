@@ -401,7 +401,7 @@ FROM s3 WHERE rn2 = 1
 
 def dedupe_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reposted train adverts collapsed to their latest posting with a posting count."""
-    return dedupe.dedupe_postings(tables.listings(spark, base_dir)).select(
+    return dedupe.dedupe_postings(tables.listings(spark, base_dir).select(*dedupe.POSTING_COLUMNS)).select(
         "id", "start_date", "title", "description", "price", "n_postings"
     )
 

@@ -5,6 +5,8 @@ window functions partitioned by the text (which would send every copy of a
 hot text to one task) the rules are written as decomposable aggregates --
 ``count`` and ``max_by`` -- that Spark combines map-side before the shuffle,
 so even a text posted millions of times costs one partial row per task.
+The texts travel once, as keys; callers select the other columns they need
+before, since Spark cannot prune columns inside an aggregated row.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TEXT_KEYS = ("title", "description")
+# What the rules read.
+POSTING_COLUMNS = ("id", "start_date", "end_date", *TEXT_KEYS, "price")
 
 
 def dedupe_postings(df: DataFrame) -> DataFrame:
@@ -25,28 +29,23 @@ def dedupe_postings(df: DataFrame) -> DataFrame:
     (3) ``n_postings`` counts the remaining survivors; NULL when a text is
     NULL.  (4) Keep the last survivor of each group.  NULLs group together.
     """
-    cols = df.columns
-    row = F.struct(*cols)
-    order = F.struct("start_date", "id")
+    day_keys = ("start_date", "end_date", *TEXT_KEYS)
     first = (
-        df.groupBy("start_date", "end_date", *TEXT_KEYS)
-        .agg(F.max_by(row, order).alias("_r"))
-        .select("_r.*")
+        df.groupBy(*day_keys)
+        .agg(F.max_by(F.struct(*(c for c in df.columns if c not in day_keys)), F.struct("id")).alias("_r"))
+        .select(*day_keys, "_r.*")
     )
+    # Priced rows come last in this order, so one row serves single and repeated texts.
+    order = F.struct(F.col("price").isNotNull(), "start_date", "id")
     groups = first.groupBy(*TEXT_KEYS).agg(
         F.count(F.lit(1)).alias("_n_all"),
         F.count("price").alias("_n_priced"),
-        F.max_by(row, order).alias("_last_any"),
-        F.expr("max_by(struct(*), struct(start_date, id)) FILTER (WHERE price IS NOT NULL)").alias("_last_priced"),
-    )
-    kept = groups.where((F.col("_n_all") == 1) | (F.col("_n_priced") > 0)).select(
-        F.when(F.col("_n_all") == 1, F.col("_last_any")).otherwise(F.col("_last_priced")).alias("_r"),
-        F.when(F.col("_n_all") == 1, F.lit(1)).otherwise(F.col("_n_priced")).cast("long").alias("_n"),
-    )
-    texts_known = F.col("_r.title").isNotNull() & F.col("_r.description").isNotNull()
-    return kept.select(
-        *[F.col(f"_r.{c}").alias(c) for c in cols], F.when(texts_known, F.col("_n")).alias("n_postings")
+        F.max_by(F.struct(*(c for c in df.columns if c not in TEXT_KEYS)), order).alias("_r"),
     )
+    kept = groups.where((F.col("_n_all") == 1) | (F.col("_n_priced") > 0))
+    survivors = F.when(F.col("_n_all") == 1, F.lit(1)).otherwise(F.col("_n_priced")).cast("long")
+    texts_known = F.col("title").isNotNull() & F.col("description").isNotNull()
+    return kept.select(*TEXT_KEYS, "_r.*", F.when(texts_known, survivors).alias("n_postings")).select(*df.columns, "n_postings")
 
 
 def count_postings(df: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from propval.operators.dedupe import TEXT_KEYS, dedupe_postings
+from propval.operators.dedupe import POSTING_COLUMNS, TEXT_KEYS, dedupe_postings
 from propval.sources.schema import LISTING_SCHEMA
 
 RESULT_COLUMNS = ("id", "start_date", "title", "description", "price", "n_postings")
@@ -62,7 +62,7 @@ class DedupeSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        reduced = reduce_postings(batch).withColumns(
+        reduced = reduce_postings(batch.select(*POSTING_COLUMNS)).withColumns(
             {"bucket": text_bucket(self.buckets), "batch_id": F.lit(batch_id).cast("long")}
         )
         reduced = reduced.persist()
@@ -73,7 +73,7 @@ class DedupeSink:
         _overwrite_partitions(reduced, self.log_path, ("bucket", "batch_id"))
         reduced.unpersist()
         log = spark.read.schema(_log_schema()).parquet(self.log_path).where(F.col("bucket").isin(touched))
-        survivors = dedupe_postings(log.drop("bucket", "batch_id")).select(*RESULT_COLUMNS)
+        survivors = dedupe_postings(log.select(*POSTING_COLUMNS)).select(*RESULT_COLUMNS)
         # A row without an id keeps every touched bucket in the write, so one that lost its last text is cleared.
         markers = spark.createDataFrame([(b,) for b in touched], "bucket int")
         rows = survivors.withColumn("bucket", text_bucket(self.buckets)).unionByName(markers, allowMissingColumns=True)
@@ -82,7 +82,7 @@ class DedupeSink:
 
 def _log_schema() -> T.StructType:
     return T.StructType(
-        list(LISTING_SCHEMA.fields)
+        [LISTING_SCHEMA[c] for c in POSTING_COLUMNS]
         + [T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())]
     )
 
