@@ -24,12 +24,15 @@ def components(links: DataFrame) -> DataFrame:
     number of steps grows with the logarithm of the graph's diameter.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    # Each half step reads its edges several times, so they are written before it.
+    edges = save(edges, "links")
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
         large = _smallest(both).where("b > a AND b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        small = _smallest(large)
-        edges = save(small.select("a", "m").union(small.where("b != m").select("b", "m")).toDF("a", "b").distinct(), "components")
+        small = _smallest(save(large, "larger-neighbours"))
+        stars = small.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        edges = save(stars.where("a != b").distinct(), "components")
         now = tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
