@@ -10,11 +10,12 @@ cartesian product is formed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propval import config
 from propval.functions.geometry import inside_sql, on_boundary_sql
+from propval.functions.text import PREMIUM_ZONE
 from propval.functions.zones import normalize_zone, normalize_zone_value
 from propval.session import bounded_broadcast, fitted
 
@@ -208,11 +209,16 @@ def repair_coordinates(df: DataFrame, zone: str = "l3") -> DataFrame:
     ).drop("_clat", "_clon")
 
 
-def flag_premium_zone(df: DataFrame, zone: str = "l3") -> DataFrame:
-    """``in_premium_zone``: the zone is, or either text names, the premium district."""
-    from propval.functions.text import PREMIUM_ZONE
+def names_premium_zone() -> Column:
+    """Whether either text names the premium district."""
+    t = F.coalesce(F.lower(F.col("title")).contains(PREMIUM_ZONE), F.lit(False))
+    return t | F.coalesce(F.lower(F.col("description")).contains(PREMIUM_ZONE), F.lit(False))
+
+
+def flag_premium_zone(df: DataFrame, zone: str = "l3", named: Column | None = None) -> DataFrame:
+    """``in_premium_zone``: the zone is, or either text names, the premium district.
 
+    ``named`` tells whether a text names it, where the texts were read before.
+    """
     z = F.coalesce(F.lower(F.trim(F.col(zone))) == PREMIUM_ZONE, F.lit(False))
-    t = F.coalesce(F.lower(F.col("title")).contains(PREMIUM_ZONE), F.lit(False))
-    d = F.coalesce(F.lower(F.col("description")).contains(PREMIUM_ZONE), F.lit(False))
-    return df.withColumn("in_premium_zone", z | t | d)
+    return df.withColumn("in_premium_zone", z | (names_premium_zone() if named is None else named))

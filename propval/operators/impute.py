@@ -6,7 +6,7 @@ attached with size-checked broadcast joins; rows never pass through Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propval import config
@@ -37,16 +37,20 @@ def extract_bedrooms(df: DataFrame) -> DataFrame:
     )
 
 
-def impute_rooms(df: DataFrame, drop_missing: bool = True) -> DataFrame:
+def stated_count(pattern: str) -> Column:
+    """The larger of the counts stated in title and description."""
+    return F.greatest(extract_count(F.col("title"), pattern), extract_count(F.col("description"), pattern))
+
+
+def impute_rooms(df: DataFrame, drop_missing: bool = True, stated: Column | None = None) -> DataFrame:
     """Fill NULL rooms from the text (the larger value), else bedrooms + 1.
 
+    ``stated`` is the count read from the texts, where that was done before.
     A text value not above the bedrooms is rejected.  ``rooms_imputed`` flags
     every row whose rooms was NULL; with ``drop_missing`` (train) rows still
     NULL are dropped.
     """
-    t = F.greatest(
-        extract_count(F.col("title"), ROOMS_PATTERN), extract_count(F.col("description"), ROOMS_PATTERN)
-    )
+    t = stated_count(ROOMS_PATTERN) if stated is None else stated
     missing = F.col("rooms").isNull()
     usable = t.isNotNull() & ~F.coalesce(t <= F.col("bedrooms"), F.lit(False))
     filled = F.when(usable, t).otherwise(F.col("bedrooms") + 1)
@@ -54,15 +58,16 @@ def impute_rooms(df: DataFrame, drop_missing: bool = True) -> DataFrame:
     return out.where(F.col("rooms").isNotNull()) if drop_missing else out
 
 
-def impute_bedrooms(df: DataFrame, drop_missing: bool = True, studio_rule: bool = True) -> DataFrame:
+def impute_bedrooms(
+    df: DataFrame, drop_missing: bool = True, studio_rule: bool = True, stated: Column | None = None
+) -> DataFrame:
     """Fill NULL bedrooms from the text, else rooms - 1; apartments with one room get 0.
 
+    ``stated`` is the count read from the texts, where that was done before.
     A text value not below the rooms is rejected.  The studio rule overrides
     any value and sets no flag.
     """
-    t = F.greatest(
-        extract_count(F.col("title"), BEDROOMS_PATTERN), extract_count(F.col("description"), BEDROOMS_PATTERN)
-    )
+    t = stated_count(BEDROOMS_PATTERN) if stated is None else stated
     missing = F.col("bedrooms").isNull()
     usable = t.isNotNull() & ~F.coalesce(t >= F.col("rooms"), F.lit(False))
     filled = F.when(usable, t).otherwise(F.col("rooms") - 1)

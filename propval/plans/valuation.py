@@ -92,8 +92,8 @@ class Inputs:
     geocodes: DataFrame | None = None
 
 
-def _scope(inp: Inputs) -> tuple[DataFrame, DataFrame]:
-    """Patches, market scope, repost collapse and currency conversion."""
+def _scope(inp: Inputs, preset: Preset) -> tuple[DataFrame, DataFrame]:
+    """Patches, market scope, repost collapse and currency conversion; texts end here."""
     train = patches.apply_patches(inp.train, inp.patches, "train")
     # Every score listing is priced in the segment of its own type, so patches neither delete nor retype it.
     cells = inp.patches.where((F.col("action") == "set") & (F.col("field") != "property_type"))
@@ -102,7 +102,8 @@ def _scope(inp: Inputs) -> tuple[DataFrame, DataFrame]:
     score = dedupe.count_postings(clean.drop_scope_columns(score))
     train = currency.convert_currency(train, inp.rates)
     score = score.drop("currency").withColumn("was_converted", F.lit(False))
-    return train, score
+    in_segment = F.col("property_type").isin(*preset.types)
+    return text.read_texts(train, in_segment), text.read_texts(score, in_segment)
 
 
 def _locate(train: DataFrame, score: DataFrame, inp: Inputs, stages: Stages) -> tuple[DataFrame, DataFrame]:
@@ -147,8 +148,9 @@ def _counts_and_areas(train: DataFrame, score: DataFrame, preset: Preset, stages
     train, score = clean.null_invalid_counts(train), clean.null_invalid_counts(score)
     studio = preset.name == "apartment"
     if stages.impute_counts:
-        train = impute.impute_bedrooms(impute.impute_rooms(train, drop_missing=True), True, studio)
-        score = impute.impute_bedrooms(impute.impute_rooms(score, drop_missing=False), False, studio)
+        rooms, bedrooms = F.col("facts.rooms"), F.col("facts.bedrooms")
+        train = impute.impute_bedrooms(impute.impute_rooms(train, True, rooms), True, studio, bedrooms)
+        score = impute.impute_bedrooms(impute.impute_rooms(score, False, rooms), False, studio, bedrooms)
         score = impute.impute_bathrooms(score, fit_on=train)
         train = impute.impute_bathrooms(train)
     else:
@@ -207,14 +209,14 @@ def _price(train: DataFrame, score: DataFrame, preset: Preset, stages: Stages) -
 
 def feature_tables(inp: Inputs, preset: Preset, stages: Stages) -> tuple[DataFrame, DataFrame]:
     """The cleaned, imputed and encoded train and score tables of one segment."""
-    train, score = _scope(inp)
+    train, score = _scope(inp, preset)
     train, score = _locate(train, score, inp, stages)
     train, score = _segment(train, preset), _segment(score, preset)
     train, score = _counts_and_areas(train, score, preset, stages)
     train, score = _price(train, score, preset, stages)
     if stages.text_features:
-        train, score = text.text_features(train), text.text_features(score)
-    return cut_lineage(train), cut_lineage(score)
+        train, score = text.features_from_facts(train), text.features_from_facts(score)
+    return cut_lineage(train.drop("facts")), cut_lineage(score.drop("facts"))
 
 
 def shared_predictors(train: DataFrame, score: DataFrame, candidates=CANDIDATE_PREDICTORS) -> list[str]:

@@ -70,3 +70,25 @@ def test_whole_words_use_unicode_letters(spark):
     assert flags[1] == (True, True) and flags[2] == (False, False) and flags[6] == (False, False)
     house = {r.id: r.mentions_house for r in text.mentions_house(df).collect()}
     assert house == {1: False, 2: False, 3: True, 4: False, 5: True, 6: False}
+
+
+def test_texts_read_first_give_the_same_features(spark):
+    # Adverts made up for this test.
+    df = spark.createDataFrame(
+        [
+            (1, "PH 3 amb a estrenar", "2 dormitorios, toilette, patio y parrilla", 1.0, "palermo", "PH"),
+            (2, None, "Torre en Puerto Madero, 4 ambientes", None, "retiro", "Casa"),
+            (3, "Casa con toilet", None, None, "Puerto Madero", "Casa"),
+            (4, None, None, 2.0, None, "Casa"),
+            (5, "Local con toilette", None, 1.0, None, "Local"),
+        ],
+        "id long, title string, description string, bathrooms double, l3 string, property_type string",
+    )
+    read = text.read_texts(df, F.col("property_type").isin("Casa", "PH"))
+    assert not {"title", "description"} & set(read.columns)
+    facts = {r.id: r.facts for r in read.collect()}
+    assert (facts[1].rooms, facts[1].bedrooms, facts[2].rooms, facts[4].rooms) == (3.0, 2.0, 4.0, None)
+    assert facts[5] is None
+    columns = ["id", "bathrooms", "needs_work", "like_new", "is_duplex", "n_amenities", "in_premium_zone"]
+    got = text.features_from_facts(read.where("id < 5")).select(columns).orderBy("id").collect()
+    assert got == text.text_features(df.where("id < 5")).select(columns).orderBy("id").collect()
