@@ -91,7 +91,9 @@ def _dominance_task(key: str, a: str, y: str):
 
 
 def _bucket(col: str, edges) -> F.Column:
-    return sum((F.when(F.col(col) > F.lit(e), 1).otherwise(0) for e in edges), F.lit(0)).cast("long")
+    """Even buckets lie between edges; odd ones hold exactly the value of an edge, such as a very common one."""
+    above = (F.when(F.col(col) > F.lit(e), 2).when(F.col(col) == F.lit(e), 1).otherwise(0) for e in edges)
+    return sum(above, F.lit(0)).cast("long")
 
 
 def concordant_pairs(freq: DataFrame) -> float:
@@ -109,15 +111,16 @@ def concordant_pairs(freq: DataFrame) -> float:
         ex, ey = [], []
     b = freq.withColumns({"bx": _bucket("x", ex), "by": _bucket("y", ey)}).persist()
     cells = b.groupBy("bx", "by").agg(F.sum("w").alias("w")).collect()
-    m = np.zeros((len(ex) + 1, len(ey) + 1), dtype=np.float64)
+    m = np.zeros((2 * len(ex) + 1, 2 * len(ey) + 1), dtype=np.float64)
     for r in cells:
         m[r["bx"], r["by"]] = r["w"]
     below = np.zeros_like(m)
     below[1:, 1:] = m.cumsum(axis=0).cumsum(axis=1)[:-1, :-1]
     cross = float((m * below).sum())
     schema = "g long, pairs double"
-    within_x = b.groupBy("bx").applyInPandas(_dominance_task("bx", "x", "y"), schema)
-    within_y = b.groupBy("by").applyInPandas(_dominance_task("by", "bx", "y"), schema)
+    # No pair differs inside a bucket of one value, so common values never go to one task.
+    within_x = b.where("bx % 2 = 0").groupBy("bx").applyInPandas(_dominance_task("bx", "x", "y"), schema)
+    within_y = b.where("by % 2 = 0").groupBy("by").applyInPandas(_dominance_task("by", "bx", "y"), schema)
     tx = within_x.agg(F.sum("pairs")).first()[0] or 0.0
     ty = within_y.agg(F.sum("pairs")).first()[0] or 0.0
     b.unpersist()

@@ -83,3 +83,14 @@ def test_methods_match_brute_force(spark):
             n, r = got[(*key, m)]
             assert n == len(pairs)
             assert abs(r - w) < 1e-9, (key, m, r, w)
+
+
+def test_concordant_pairs_with_one_very_common_value(spark, monkeypatch):
+    rnd = random.Random(5)
+    points = [(4.0 if i % 3 else float(rnd.randint(1, 9)), float(i * 37 % 211)) for i in range(200)]
+    monkeypatch.setattr(C, "KENDALL_PAIRS_PER_TASK", 25)
+    freq = spark.createDataFrame([(x, y, 1) for x, y in points], "x double, y double, w long")
+    want = sum(a[0] < b[0] and a[1] < b[1] for a in points for b in points)
+    assert C.concordant_pairs(freq) == want
+    common = freq.where("x = 4").select(C._bucket("x", [2.0, 4.0]).alias("b")).distinct().collect()
+    assert [r.b for r in common] == [3]
