@@ -103,6 +103,12 @@ def _turns(keys: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return order, turn
 
 
+def _once(rows: pa.RecordBatch) -> np.ndarray:
+    """Whether each row of a block is the first of its document."""
+    doc, twin = (rows.column(name).to_numpy().astype(np.uint64) for name in DOCUMENT)
+    return _turns(pair(doc, twin))[1] == 0
+
+
 def open_segments(docs: DataFrame, items: Items, gram: int, length: int, often: int = COMMON) -> DataFrame:
     """Segments that are copies, or may hold windows of others; saved.
 
@@ -114,14 +120,18 @@ def open_segments(docs: DataFrame, items: Items, gram: int, length: int, often:
         for rows, data, bounds in text_blocks(batches):
             found, item_bounds = items(data, bounds)
             doc, twin = (rows.column(name).to_numpy() for name in DOCUMENT)
-            for starts, counts, anchor, content in segments(found, item_bounds, gram, length):
-                row = np.searchsorted(item_bounds, starts, "right") - 1
+            once = _once(rows)
+            for part in segments(found, item_bounds, gram, length):
+                row = np.searchsorted(item_bounds, part[0], "right") - 1
+                # A repeated row has the same places, so it is no copy of the first.
+                new = once[row]
+                starts, counts, anchor, content, row = (values[new] for values in (*part, row))
                 start = starts - item_bounds[row]
                 # Copies within the block need no further look, except the first of each content.
                 copy = _turns(content, start, twin[row], doc[row])[1] > 0
-                new = np.flatnonzero(~copy)
+                first = np.flatnonzero(~copy)
                 turn = np.zeros(len(copy), np.int64)
-                turn[new] = _turns(anchor[new])[1]
+                turn[first] = _turns(anchor[first])[1]
                 common = np.isin(anchor, anchor[turn >= often])
                 apart = copy | (turn >= often)
                 route = np.where(apart, pair(content, starts.astype(np.uint64)), anchor)
@@ -153,6 +163,8 @@ def passages(docs: DataFrame, parts: DataFrame, items: Items, length: int) -> Da
         for rows, data, bounds in text_blocks(batches):
             found, item_bounds = items(data, bounds)
             row, part = list_parts(rows.column("parts"))
+            once = _once(rows)[row]
+            row, part = row[once], {name: values[once] for name, values in part.items()}
             sizes = part["windows"].astype(np.int64) + length - 1
             cut = found[ranges(item_bounds[row] + part["start"], sizes)]
             ends = np.append(0, np.cumsum(sizes)) * cut.itemsize
@@ -180,6 +192,9 @@ def resolved_edges(found: DataFrame, resolver: Resolver, kind: type) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_anchors(batches):
+            # Repeated rows from several blocks bring the same places, which are neighbours here.
+            places = np.stack([rows.column(name).to_numpy() for name in PLACE])
+            rows = rows.filter(pa.array(np.append(True, (places[:, 1:] != places[:, :-1]).any(axis=0))))
             items, sizes = _passage_items(rows, kind)
             counts = rows.column("windows").to_numpy().astype(np.int64)
             earlier = resolver(items, sizes, counts)
@@ -285,8 +300,8 @@ def repeated_spans(docs: DataFrame, items: Items, kind: type, gram: int, length:
 
 
 def with_lists(docs: DataFrame, rows: DataFrame, name: str, how: str) -> DataFrame:
-    """``docs`` joined with a list of the ``rows`` of each."""
-    lists = rows.groupBy(*DOCUMENT).agg(F.collect_list(F.struct(*(c for c in rows.columns if c not in DOCUMENT))).alias(name))
+    """``docs`` joined with a list of the different ``rows`` of each."""
+    lists = rows.groupBy(*DOCUMENT).agg(F.collect_set(F.struct(*(c for c in rows.columns if c not in DOCUMENT))).alias(name))
     return docs.join(lists, DOCUMENT, how)
 
 

@@ -73,6 +73,21 @@ def test_repeated_words(docs, texts, often):
         assert (found[i]["n_words"], found[i]["n_removed"], found[i]["kept"]) == (len(words), sum(gone), kept)
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_equal_rows_are_one_document(spark, parts):
+    words = [f"w{i}" for i in range(90)]
+    # Made-up texts: the second shares its middle with the first, the last is a copy.
+    first, second = " ".join(["a", *words[20:60], "b"]), " ".join(words)
+    rows = [(None, first), (5, second), (5, second), (None, first), (9, second), (5, second), (None, first)]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, parts), "doc_id long, text string")
+    for remove, kept in (
+        (remove_repeated_words, {None: first, 5: " ".join([*words[:20], *words[60:]]), 9: ""}),
+        (remove_repeated_bytes, {None: first, 5: " ".join(words[:20]) + " ".join(words[60:]), 9: ""}),
+    ):
+        found = [(r["doc_id"], r["kept"] if isinstance(r["kept"], str) else bytes(r["kept"]).decode()) for r in remove(table).collect()]
+        assert sorted(found, key=str) == sorted(((i, kept[i]) for i, _ in rows), key=str)
+
+
 def test_near_copies(docs, texts):
     sets = []
     for text in texts:
