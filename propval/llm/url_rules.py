@@ -19,6 +19,7 @@ CANONICAL = (
     r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""",
     r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)""",
 )
+BASE = r"""(?i)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 
 
 def host(url: Column) -> Column:
@@ -38,6 +39,35 @@ def address(url: Column) -> Column:
     return F.when(host(url) != "", F.concat(host(url), path(url), query))
 
 
+def without_dots(path_: Column) -> Column:
+    """``path_`` with its ``.`` and ``..`` steps taken."""
+    # A step at the end leads to a folder, so a slash stays behind it.
+    steps = F.split(F.regexp_replace(path_, r"(/\.\.?)$", "$1/"), "/")
+
+    def take(taken: Column, step: Column) -> Column:
+        up = F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(1)))
+        return F.when(step == "..", up).when(step == ".", taken).otherwise(F.concat(taken, F.array(step)))
+
+    taken = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array(F.lit("")), take)
+    return F.when(path_.rlike(r"/\.\.?(/|$)"), F.array_join(taken, "/")).otherwise(path_)
+
+
+def resolved(link: Column, page: Column) -> Column:
+    """The absolute form of a ``link`` found on ``page``; an empty link has none."""
+    site = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
+    target, rest = F.regexp_extract(link, r"(?s)^([^?#]*)", 1), F.regexp_extract(link, r"(?s)^[^?#]*(.*)", 1)
+    query = F.when(rest.startswith("?"), rest).otherwise(F.regexp_extract(page, r"(?s)^[^#?]*(\?[^#]*)", 1))
+    folder = F.concat(F.lit("/"), F.regexp_extract(path(page), r"(?s)^/(.*/)?", 1))
+    return (
+        F.when(link == "", None)
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(F.regexp_extract(page, r"(?s)^(.*?:)//", 1), link))
+        .when(target == "", F.concat(site, path(page), query))
+        .when(link.startswith("/"), F.concat(site, without_dots(target), rest))
+        .otherwise(F.concat(site, without_dots(F.concat(folder, target)), rest))
+    )
+
+
 def best_rule(rules: Sequence[Rule], host_: Column, path_: Column) -> Column:
     """The longest rule that fits, as a struct of ``rule`` and ``verdict``; null if none does."""
     found = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -53,13 +83,18 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame |
 
     ``rules`` is a short list such as ``("example.net/en/", "allow")``; a rule fits its host
     and all subdomains.  ``redirects`` adds links (from_url, to_url) to those in ``html``.
+    Relative links start from the page's url, or from the base that its ``html`` names.
     A page's own rule decides.  Without one, an allowed alias allows it, else a blocked
     alias blocks it, else it is allowed.  A null url has no host and no aliases.
     """
     url = F.col("url")
-    links = [pages.select(address(url).alias("a"), address(F.regexp_extract("html", tag, 1)).alias("b")) for tag in CANONICAL]
+    tags = F.array(*(F.regexp_extract("html", tag, 1) for tag in CANONICAL))
+    tagged = pages.select("url", F.explode(tags).alias("link"), "html").where("link != ''")
+    based = tagged.select("url", "link", F.coalesce(resolved(F.regexp_extract("html", BASE, 1), url), url).alias("base"))
+    links = [based.select(address(url).alias("a"), address(resolved(F.col("link"), F.col("base"))).alias("b"))]
     if redirects is not None:
-        links.append(redirects.select(address(F.col("from_url")).alias("a"), address(F.col("to_url")).alias("b")))
+        start = F.col("from_url")
+        links.append(redirects.select(address(start).alias("a"), address(resolved(F.col("to_url"), start)).alias("b")))
     edges = links[0]
     for more in links[1:]:
         edges = edges.union(more)

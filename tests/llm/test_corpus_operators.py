@@ -12,6 +12,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from propval.llm import bpe, token_store, token_trees, url_rules
 from propval.llm.byte_repeats import buckets, remove_repeated_bytes
@@ -196,6 +197,31 @@ def test_verdicts_follow_rules_and_aliases(spark):
     }
 
 
+def test_links_are_read_from_their_page(spark):
+    page = "http://a.org/b/c/d?q#f"
+    expected = {
+        "/x?y": "a.org/x?y", "x": "a.org/b/c/x", "//h.org/x": "h.org/x", "HTTPS://H.org/x": "h.org/x", "?y": "a.org/b/c/d?y", "#g": "a.org/b/c/d?q",
+        "../x/./y": "a.org/b/x/y", "../../../x": "a.org/x", "..": "a.org/b/", "/in?to=http://h.org/": "a.org/in?to=http://h.org/", "mailto:x": None, "": None,
+    }
+    table = spark.createDataFrame([(link, page) for link in expected], "link string, page string")
+    assert {r[0]: r[1] for r in table.select("link", url_rules.address(url_rules.resolved(table.link, table.page))).collect()} == expected
+    assert table.select(url_rules.address(url_rules.resolved(F.lit("x"), F.lit("http://a.org")))).first()[0] == "a.org/x"
+
+
+def test_relative_links_join_aliases(spark):
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    pages = [
+        (1, "http://free.io/a/b", canonical.format("/de/x")), (2, "http://free.io/a/c", refresh.format("../de/x")), (3, "https://free.io/d", canonical.format("//b.net/x")),
+        (4, "http://free.io/e", '<base href="//free.io/de/">' + canonical.format("x")), (5, "http://free.io/f", canonical.format("x")),
+    ]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = url_rules.judge_pages(table, [("net/", "block"), ("free.io/de/", "block")])
+    assert {r["page_id"]: r["verdict"] for r in found.collect()} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow"}
+    moved = spark.createDataFrame([("http://free.io/f", "/de/y")], "from_url string, to_url string")
+    found = url_rules.judge_pages(table, [("free.io/de/", "block")], moved)
+    assert {r["page_id"]: r["verdict"] for r in found.collect()}[5] == "block"
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (5, 5)], "a long, b long")
     assert {r["node"]: r["component"] for r in components(links).collect()} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
