@@ -14,9 +14,9 @@ would ship many times its size, so the search narrows down in steps:
    finds the windows they share.
 
 An anchor with many different segments, such as a very common line, would fill one
-task.  Blocks of text notice such anchors early; their windows are compared one by one
-with aggregates and joins, which Spark combines before the shuffle and splits where
-they are skewed.
+task.  Blocks of text notice such anchors early, and a count over the corpus finds those
+that are spread thinly; their windows are compared one by one with aggregates and joins,
+which Spark combines before the shuffle and splits where they are skewed.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ _POSITION_BITS = np.uint64(22)
 COMMON = 16
 # Windows of common anchors that are compared together.
 RUN = 16
-# Passages that a task resolves together, at least.
+# Passages that a task resolves together, at least; an anchor with more different segments in the corpus is common.
 RESOLVE_ROWS = 8192
 
 # Gives the items of a block and the bounds of each text's items.
@@ -113,7 +113,8 @@ def open_segments(docs: DataFrame, items: Items, gram: int, length: int, often:
     """Segments that are copies, or may hold windows of others; saved.
 
     ``kind`` is "copy" where the same content started earlier, "edge" for the first of
-    its content whose anchor has other contents too, and "common" for those of anchors with more than ``often`` contents in one block.
+    its content whose anchor has other contents too, and "common" for those of anchors with
+    more than ``often`` contents in one block, or more than ``RESOLVE_ROWS`` in all.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +150,7 @@ def open_segments(docs: DataFrame, items: Items, gram: int, length: int, often:
         .mapInArrow(run, kinds)
         .repartition("route")
         .withColumn("copy", F.col("copy") | (place != F.min(place).over(same_content)))
-        .withColumn("common", F.max("common").over(same_anchor))
+        .withColumn("common", F.max("common").over(same_anchor) | (F.count_if(~F.col("copy")).over(same_anchor) > RESOLVE_ROWS))
         .withColumn("several", F.min("content").over(same_anchor) != F.max("content").over(same_anchor))
     )
     kind = F.when(F.col("copy"), "copy").when(F.col("common"), "common").when(F.col("several"), "edge")

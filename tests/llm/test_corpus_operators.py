@@ -21,8 +21,9 @@ from propval.llm.decontaminate import mark_contamination
 from propval.llm.fm_index import occurs_earlier
 from propval.llm.languages import fit_languages, predict_languages
 from propval.llm.near_copies import near_copies
+from propval.llm.repeats import keyed, open_segments
 from propval.llm.vector_copies import near_vectors
-from propval.llm.word_repeats import remove_repeated_words
+from propval.llm.word_repeats import remove_repeated_words, word_items
 
 SCHEMA = "doc_id long, text string, kept string, doc int"
 
@@ -74,6 +75,18 @@ def test_repeated_words(docs, texts, often):
         assert (found[i]["n_words"], found[i]["n_removed"], found[i]["kept"]) == (len(words), sum(gone), kept)
 
 
+def test_thinly_spread_line_is_common(spark, monkeypatch):
+    line = " ".join(f"w{i}" for i in range(30))
+    rows = [(i, " ".join(f"a{i}.{k}" for k in range(20)) + f" {line} " + " ".join(f"b{i}.{k}" for k in range(20))) for i in range(48)]
+    table = keyed(spark.createDataFrame(spark.sparkContext.parallelize(rows, 12), "doc_id long, text string"))
+    monkeypatch.setattr("propval.llm.repeats.RESOLVE_ROWS", 20)
+    found = open_segments(table, word_items, 6, 20).groupBy("anchor", "kind").count().collect()
+    most = {kind: max((r["count"] for r in found if r["kind"] == kind), default=0) for kind in ("edge", "common")}
+    assert most["edge"] <= 20 < most["common"]
+    kept = {r["doc_id"]: r["n_removed"] for r in remove_repeated_words(table.select("doc_id", "text")).collect()}
+    assert kept == {i: 30 if i else 0 for i in range(48)}
+
+
 @pytest.mark.parametrize("parts", [1, 7])
 def test_equal_rows_are_one_document(spark, parts):
     words = [f"w{i}" for i in range(90)]
