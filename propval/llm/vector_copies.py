@@ -116,7 +116,7 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, keep: Sequence
 
 
 def _links(usable: DataFrame, model: Quantiser, least: float) -> DataFrame:
-    """Per search with links their number ``n``, and edges (a, b) that connect what is linked."""
+    """Per linked vector the number ``n`` of its links, in parts, and edges (a, b) that connect what is linked."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -126,7 +126,7 @@ def _links(usable: DataFrame, model: Quantiser, least: float) -> DataFrame:
 
     kind = dict(usable.dtypes)
     placed = usable.mapInArrow(place, ", ".join(f"{c} {t}" for c, t in kind.items()) + ", cells array<int>")
-    dealt = placed.select(*kind, F.posexplode("cells").alias("turn", "cell"))
+    dealt = placed.select(*kind, "cells", F.posexplode("cells").alias("turn", "cell"))
     sizes = dealt.groupBy("label", "cell").agg(F.count("*").alias("searches"), F.count_if(F.col("turn") == 0).alias("entries"))
 
     def blocks(count: str) -> Column:
@@ -137,12 +137,13 @@ def _links(usable: DataFrame, model: Quantiser, least: float) -> DataFrame:
 
     sized = dealt.join(sizes.where("entries > 0"), ["label", "cell"])
     own = F.xxhash64("vec_id")
-    searches = sized.select("label", "cell", F.pmod(own, blocks("searches")).alias("low"), to_all("entries").alias("high"), "vec_id", "embedding", F.lit(False).alias("entry"))
-    entries = sized.where("turn = 0").select("label", "cell", to_all("searches").alias("low"), F.pmod(own, blocks("entries")).alias("high"), "vec_id", "embedding", F.lit(True).alias("entry"))
+    searches = sized.select("label", "cell", F.pmod(own, blocks("searches")).alias("low"), to_all("entries").alias("high"), "vec_id", "embedding", "cells", F.lit(False).alias("entry"))
+    entries = sized.where("turn = 0").select("label", "cell", to_all("searches").alias("low"), F.pmod(own, blocks("entries")).alias("high"), "vec_id", "embedding", "cells", F.lit(True).alias("entry"))
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         entry = rows.column("entry").to_numpy()
         ids, x, cell = rows.column("vec_id").to_numpy(), unit_vectors(rows.column("embedding").combine_chunks()), key[1].as_py()
+        cells = rows.column("cells").combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
         q, e = np.flatnonzero(~entry), np.flatnonzero(entry)
         codes, error = model.encode(x[e], np.full(len(e), cell))
         reach = np.sqrt(2 - 2 * least) + 1e-6
@@ -154,6 +155,11 @@ def _links(usable: DataFrame, model: Quantiser, least: float) -> DataFrame:
         nodes, at = np.unique(np.concatenate([ids[q[i]], ids[e[j]]]), return_inverse=True)
         matrix = np.zeros((len(nodes), len(nodes)), bool)
         matrix[at[: len(i)], at[len(i) :]] = matrix[at[len(i) :], at[: len(i)]] = True
-        return pa.table({"a": nodes, "b": nodes[local_components(matrix)], "n": np.bincount(at[: len(i)], minlength=len(nodes))})
+        # An entry that looks into the list of the search finds this link itself, and counts it there.
+        unseen = np.ones(len(i), bool)
+        for probe in cells.T:
+            unseen &= probe[e[j]] != cells[q[i], 0]
+        n = np.bincount(np.concatenate([at[: len(i)], at[len(i) :][unseen]]), minlength=len(nodes))
+        return pa.table({"a": nodes, "b": nodes[local_components(matrix)], "n": n})
 
     return searches.union(entries).groupBy("label", "cell", "low", "high").applyInArrow(compare, "a long, b long, n long")

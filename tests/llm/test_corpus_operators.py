@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -196,6 +197,15 @@ def test_near_vectors_match_brute_force(spark):
     assert all(found[i] <= links[i] for i in range(400)) and not any(found[i] for i in range(400, 405))
 
 
+def test_links_count_for_both_vectors(spark):
+    draw = np.random.default_rng(6)
+    x = draw.normal(size=(1500, 16))
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([x, x + draw.normal(size=x.shape) * 0.3]))]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    sizes = Counter(r["component_id"] for r in found)
+    assert all((r["n_links"] > 0) == (sizes[r["component_id"]] > 1) for r in found)
+
+
 def test_verdicts_follow_rules_and_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [
