@@ -52,8 +52,8 @@ class Quantiser:
     columns: list[np.ndarray]
 
     @classmethod
-    def fit(cls, x: np.ndarray) -> Quantiser:
-        lists = fit_centres(x, LISTS)
+    def fit(cls, x: np.ndarray, n_lists: int = LISTS) -> Quantiser:
+        lists = fit_centres(x, n_lists)
         rest = x - lists[nearest(x, lists)[:, 0]]
         columns = np.array_split(np.arange(x.shape[1]), min(PARTS, x.shape[1]))
         return cls(lists, [fit_centres(rest[:, c], CODES) for c in columns], columns)
@@ -83,26 +83,29 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
 def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, keep: Sequence[str] | None = None) -> DataFrame:
     """``vectors`` with ``n_links``, ``component_id`` and whether they are ``kept``.
 
-    Vectors with the same label are linked at a cosine of ``least`` or more, which is
+    Vectors with the same label and length are linked at a cosine of ``least`` or more, which is
     always confirmed in double precision.  A component holds all that links connect; its
     smallest ``vec_id`` names it and is kept.  Rows without an id or label, and vectors that
-    are null, empty, zero, of another length than most, or hold null or non-finite values,
-    are linked with nothing.  Ids are taken to be unique.
+    are null, empty, zero, or hold null or non-finite values, are linked with nothing.  Ids are taken to be unique.
     """
     value = F.col("embedding")
     good = F.exists(value, lambda v: v != 0) & F.forall(value, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = vectors.where("vec_id IS NOT NULL AND label IS NOT NULL").where(good).select("vec_id", "label", "embedding")
-    sizes = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").collect()
+    sizes = usable.groupBy(F.size("embedding").alias("n")).count().where("count > 1").orderBy("n").collect()
     keep = [c for c in (keep or vectors.columns) if c not in ("n_links", "component_id", "kept")]
     links = None
-    if sizes:
-        usable = usable.where(F.size("embedding") == sizes[0]["n"])
-        share = min(1.0, SAMPLE / sizes[0]["count"])
-        sample = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(10**6)) < share * 10**6).select("embedding").toArrow()
+    for size, count in sizes:
+        alike = usable.where(F.size("embedding") == size)
+        share = min(1.0, SAMPLE / count)
+        sample = alike.where(F.pmod(F.xxhash64("vec_id"), F.lit(10**6)) < share * 10**6).select("embedding").toArrow()
         if not len(sample):
-            sample = usable.limit(1).select("embedding").toArrow()
-        model = Quantiser.fit(unit_vectors(sample.column("embedding").combine_chunks()))
-        links = save(_links(usable, model, least), "vector-links")
+            sample = alike.limit(1).select("embedding").toArrow()
+        # Few vectors make one list, in which all are compared.
+        model = Quantiser.fit(unit_vectors(sample.column("embedding").combine_chunks()), LISTS if count > BLOCK else 1)
+        found = _links(alike, model, least)
+        links = found if links is None else links.union(found)
+    if links is not None:
+        links = save(links, "vector-links")
     result = vectors.select(*keep)
     if links is None:
         result = result.withColumn("n_links", F.lit(0).cast("long")).withColumn("component_id", F.col("vec_id"))

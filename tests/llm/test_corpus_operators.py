@@ -206,6 +206,12 @@ def test_links_count_for_both_vectors(spark):
     assert all((r["n_links"] > 0) == (sizes[r["component_id"]] > 1) for r in found)
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(i, [1.0 + i % 3, 2.0, -3.0 * (i % 3)], 1) for i in range(30)] + [(i, [1.0, float(i % 2), 0.0, 2.0, 0.5], 1) for i in range(30, 42)] + [(42, [1.0], 1)]
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), least=0.999).collect()}
+    assert found == {**{i: (9, i % 3) for i in range(30)}, **{i: (5, 30 + i % 2) for i in range(30, 42)}, 42: (0, 42)}
+
+
 def test_verdicts_follow_rules_and_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [
