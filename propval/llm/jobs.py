@@ -9,10 +9,11 @@ from __future__ import annotations
 import hashlib
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propval.llm import bpe, decontaminate, languages, near_copies, token_store, token_trees, url_rules, vector_copies
+from propval.llm import bpe, decontaminate, languages, licenses, near_copies, token_store, token_trees, url_rules, vector_copies
+from propval.llm import collocations as phrases
 from propval.llm.byte_repeats import remove_repeated_bytes
 from propval.llm.flat import map_texts
 from propval.llm.word_repeats import remove_repeated_words
@@ -110,3 +111,33 @@ def masked_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     definition = bpe.read_vocabulary(bpe.vocabulary_path())
     found = docs.withColumn("n_edits", F.coalesce(F.size("edits"), F.lit(0)).cast("long"))
     return token_trees.count_after_edits(found, definition, keep=["doc_id", "n_edits"])
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which licences each document names: where they are mentioned, and the notices it holds.
+
+    ``base_labels`` come from plain mentions alone; ``score`` is the best match of any notice.
+    """
+    templates = licenses.MENTIONS + licenses.NOTICES
+    found = licenses.scan_licenses(table(spark, base_dir, "documents"), templates, keep=["doc_id"])
+    names = F.array(*(F.lit(t.label) for t in templates))
+    base = F.filter("notices", lambda m: m["template"] < len(licenses.MENTIONS))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: F.get(names, m["template"])))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["word"]).cast("long").alias("first_word"),
+        F.array_max(base["word"]).cast("long").alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.col("notices")["share"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The word sequences of each language that occur together far more often than their parts suggest."""
+    return phrases.collocations(table(spark, base_dir, "documents"))
