@@ -106,16 +106,28 @@ def count_in_blocks(docs: DataFrame, count: Callable[[pa.RecordBatch, Words], Se
     return docs.mapInArrow(run, schema)
 
 
+def with_tongue(docs: DataFrame) -> DataFrame:
+    """``text`` and ``lang`` of ``docs``, with what tells languages apart in identifiers."""
+    lang = F.coalesce("lang", F.lit(UNKNOWN))
+    return docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("tongue"))
+
+
 def count_words(docs: DataFrame) -> DataFrame:
-    """How often each word occurs in each language: (lang, word, id, n)."""
+    """How often each word occurs in each language: (lang, word, n)."""
 
     def count(rows: pa.RecordBatch, words: Words) -> list:
-        ids, first, n = np.unique(words.ids, return_index=True, return_counts=True)
+        _, first, n = np.unique(words.ids, return_index=True, return_counts=True)
         lang = rows.column("lang").take(pa.array(words.text[first]))
-        return [lang, words.phrases(first, np.ones(len(first), np.int64)), signed(ids), n]
+        return [lang, words.phrases(first, np.ones(len(first), np.int64)), n]
 
-    counted = count_in_blocks(docs, count, "lang string, word string, id long, n long")
-    return counted.groupBy("lang", "word", "id").agg(F.sum("n").alias("n"))
+    counted = count_in_blocks(docs, count, "lang string, word string, n long")
+    return counted.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+
+
+def word_ids(words: DataFrame) -> DataFrame:
+    """The identifiers of ``words`` (lang, word)."""
+    texts = with_tongue(words.withColumnRenamed("word", "text"))
+    return count_in_blocks(texts, lambda _, found: [signed(found.ids)], "id long")
 
 
 def count_pairs(docs: DataFrame, frequent: Frequent) -> DataFrame:
@@ -179,11 +191,10 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, lo
     first.  A phrase that only occurs within one longer phrase is left out.  Equal scores
     rank by a, then by the phrase's bytes.
     """
-    lang = F.coalesce("lang", F.lit(UNKNOWN))
-    docs = docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("tongue"))
+    docs = with_tongue(docs)
     words = save(count_words(docs), "word-counts")
     common = words.where(F.col("n") >= min_count)
-    frequent = Frequent(common.select("id"))
+    frequent = Frequent(word_ids(common))
     pairs = Frequent(count_pairs(docs, frequent).where(F.col("n") >= min_count).select("id"))
     found = flows(count_edges(docs, frequent, pairs, longest), longest).where(F.col("n") >= min_count)
     phrases = save(found, "phrase-counts")
