@@ -143,7 +143,10 @@ def count_pairs(docs: DataFrame, frequent: Frequent) -> DataFrame:
 
 
 def count_edges(docs: DataFrame, frequent: Frequent, pairs: Frequent, longest: int) -> DataFrame:
-    """How often each longest sequence of two or more words starts at a word: (lang, phrase, n)."""
+    """How often each longest sequence of two or more words starts at a word of a block: (lang, phrase, n).
+
+    Few of them occur in several blocks, so they are added up only with what they flow into.
+    """
 
     def count(rows: pa.RecordBatch, words: Words) -> list:
         known = frequent.has(words.ids)
@@ -164,8 +167,7 @@ def count_edges(docs: DataFrame, frequent: Frequent, pairs: Frequent, longest: i
         lang = rows.column("lang").take(pa.array(words.text[start[first]]))
         return [lang, words.phrases(start[first], size[first]), n]
 
-    counted = count_in_blocks(docs, count, "lang string, phrase string, n long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return count_in_blocks(docs, count, "lang string, phrase string, n long")
 
 
 def part(count: Column | int) -> Column:
