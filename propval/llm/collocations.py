@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propval.llm.flat import LOWER, pair, ranges, signed, span_hashes, text_blocks, word_spans
+from propval.llm.marks import Marks
 from propval.llm.saved import save
 
 LONGEST, MIN_COUNT, TOP = 5, 100, 2000
@@ -33,29 +34,10 @@ WORD[[0x20, *range(0x09, 0x0E), *b".,;:!?"]] = False
 STOP = ~WORD
 STOP[[0x20, 0x09]] = False
 
-# Bits in the table of frequent words or pairs.
-FILTER_BITS = 1 << 26
 # Parts in which the best phrases of a language are found before they are compared.
 RANK_PARTS = 64
 
 
-class Frequent:
-    """Which identifiers may be frequent: all that are, and few others."""
-
-    def __init__(self, ids: DataFrame) -> None:
-        """``ids`` has one column ``id`` of 64-bit identifiers."""
-        slot = F.pmod("id", F.lit(FILTER_BITS)) + 1
-        parts = ids.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-        self.bits = np.zeros(FILTER_BITS // 8, np.uint8)
-        for row in parts.toLocalIterator():
-            part = np.frombuffer(row["bits"], np.uint8)
-            self.bits[(row["part"] - 1) * len(part) :][: len(part)] = part
-
-    def has(self, ids: np.ndarray) -> np.ndarray:
-        slot = ids & np.uint64(FILTER_BITS - 1)
-        return (self.bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
 @dataclass
 class Words:
     """The words of a block of texts."""
@@ -130,7 +112,7 @@ def word_ids(words: DataFrame) -> DataFrame:
     return count_in_blocks(texts, lambda _, found: [signed(found.ids)], "id long")
 
 
-def count_pairs(docs: DataFrame, frequent: Frequent) -> DataFrame:
+def count_pairs(docs: DataFrame, frequent: Marks) -> DataFrame:
     """How often each pair of frequent words occurs: (id, n)."""
 
     def count(_: pa.RecordBatch, words: Words) -> list:
@@ -142,7 +124,7 @@ def count_pairs(docs: DataFrame, frequent: Frequent) -> DataFrame:
     return count_in_blocks(docs, count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def count_edges(docs: DataFrame, frequent: Frequent, pairs: Frequent, longest: int) -> DataFrame:
+def count_edges(docs: DataFrame, frequent: Marks, pairs: Marks, longest: int) -> DataFrame:
     """How often each longest sequence of two or more words starts at a word of a block: (lang, phrase, n).
 
     Few of them occur in several blocks, so they are added up only with what they flow into.
@@ -196,8 +178,8 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, lo
     docs = with_tongue(docs)
     words = save(count_words(docs), "word-counts")
     common = words.where(F.col("n") >= min_count)
-    frequent = Frequent(word_ids(common))
-    pairs = Frequent(count_pairs(docs, frequent).where(F.col("n") >= min_count).select("id"))
+    frequent = Marks(word_ids(common))
+    pairs = Marks(count_pairs(docs, frequent).where(F.col("n") >= min_count).select("id"))
     found = flows(count_edges(docs, frequent, pairs, longest), longest).where(F.col("n") >= min_count)
     phrases = save(found, "phrase-counts")
 

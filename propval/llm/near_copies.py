@@ -9,7 +9,7 @@ because a family is large.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from propval.llm.components import components, local_components
 from propval.llm.flat import LOWER, SPACE_SEPARATED, gram_ids, list_column, map_texts, mix, pair, ranges, signed, span_hashes, word_spans
+from propval.llm.marks import Marks
 from propval.llm.saved import save
 
 SHINGLE = 5
@@ -127,6 +128,19 @@ def confirmed_links(members: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
 
 
+def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of few more rows than those in ``members``, so that not all texts are shuffled."""
+    marks = Marks(members.select(F.xxhash64("doc_id").alias("id")))
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            found = marks.has(rows.column("id").to_numpy().view(np.uint64))
+            yield rows.filter(pa.array(found)).select(["doc_id", "text"])
+
+    texts = docs.select("doc_id", "text")
+    return texts.withColumn("id", F.xxhash64("doc_id")).mapInArrow(marked, texts.schema)
+
+
 def near_copies(docs: DataFrame, percent: int = PERCENT, keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with ``n_shingles``, the ``component_id`` they belong to and whether they are ``kept``.
 
@@ -150,7 +164,7 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, keep: Sequence[str] | N
         shingles, at = shingle_sets(data, bounds)
         return [list_column(signed(shingles), at)]
 
-    texts = docs.select("doc_id", "text").join(families, "doc_id")
+    texts = _texts_of(docs, families).join(families, "doc_id")
     members = map_texts(texts, columns, "shingles array<long>", keep=["doc_id", "family"]).withColumnRenamed("doc_id", "doc")
     found = components(confirmed_links(save(members, "shingle-sets"), percent).union(equal))
     found = found.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
