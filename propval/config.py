@@ -108,5 +108,18 @@ PARKING = Preset(name="parking", types=("Cochera",))
 # Fixed minimums of the envelope filter, shared by all segments.
 ENVELOPE_MINIMUMS = {"rooms": 2, "bedrooms": 1, "surface_total": 30}
 
+# Minimums of homes comparable to the score listings, which set the maximums.
+SPAN_MINIMUMS = {
+    "rooms": 2,
+    "bedrooms": 1,
+    "bathrooms": 1,
+    "surface_total": 30,
+    "surface_covered": 20,
+    "area_per_room": 15,
+    "uncovered_area": 0,
+    "non_bedrooms": 1,
+    "area_per_bath": 20,
+}
+
 # Random forest settings of the valuation runs.
 FOREST_PARAMS = {"numTrees": 500, "maxDepth": 10, "minInstancesPerNode": 2, "seed": 42}

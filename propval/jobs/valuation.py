@@ -10,9 +10,21 @@ from propval.operators import clean, currency, model, text
 from propval.plans import valuation as V
 from propval.session import cut_lineage
 from propval.sources import sinks, tables
-
-# Forest settings compared by the configuration grid.
-CONFIG_GRID = {"numTrees": [100, 500], "maxDepth": [6, 10], "minInstancesPerNode": [2]}
+from propval.sources.schema import LISTING_SCHEMA
+
+# Runs that are compared by default: forest settings on the usual stages, then one stage switched at a time.
+SMALL_FOREST = {"numTrees": 100, "maxDepth": 10, "minInstancesPerNode": 2}
+CONFIGURATIONS = (
+    V.Configuration({"numTrees": 500, "maxDepth": 10, "minInstancesPerNode": 2}),
+    V.Configuration({"numTrees": 100, "maxDepth": 6, "minInstancesPerNode": 2}),
+    V.Configuration(SMALL_FOREST),
+    V.Configuration(SMALL_FOREST, {"text_features": False}),
+    V.Configuration(SMALL_FOREST, {"oof_zone_prices": True}),
+    V.Configuration(SMALL_FOREST, {"impute_price": False}),
+    V.Configuration(SMALL_FOREST, {"impute_areas": False}),
+    V.Configuration(SMALL_FOREST, {"impute_counts": False}),
+    V.Configuration(SMALL_FOREST, {"repair_coordinates": True}),
+)
 
 # Predictors of the quick valuation, which needs only the two listing tables.
 QUICK_PREDICTORS = (
@@ -61,6 +73,13 @@ def apartment_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Dat
     return V.feature_tables(_inputs(spark, base_dir, with_geocodes=False), config.APARTMENT, V.APARTMENT_STAGES)
 
 
+def house_train_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The train feature table of the house run alone; no score listing is read."""
+    inputs = _inputs(spark, base_dir)
+    inputs.score = spark.createDataFrame([], LISTING_SCHEMA)
+    return V.feature_tables(inputs, config.HOUSE, V.HOUSE_STAGES)[0]
+
+
 def _both(train: DataFrame, score: DataFrame) -> DataFrame:
     t = train.withColumn("role", F.lit("train"))
     s = score.withColumn("role", F.lit("score"))
@@ -86,8 +105,8 @@ def holdout_split(spark: SparkSession, base_dir: str, fraction: float = 0.1, see
 
 
 def _house_forest(spark: SparkSession, base_dir: str, fraction: float = 0.1):
-    train, score = house_tables(spark, base_dir)
-    predictors = V.shared_predictors(train, score)
+    train = house_train_table(spark, base_dir)
+    predictors = V.shared_predictors(train, train)
     fitted, holdout, rmse = model.train_forest(train, predictors, fraction)
     return train, predictors, fitted, holdout, rmse
 
@@ -114,8 +133,20 @@ def worst_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.worst_errors(model.error_analysis(holdout), train.select("id", "l3"), k=30)
 
 
-def quick_tables(train_raw: DataFrame, score_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Light cleaning from the two listing tables alone (fixed peso rate, rule-based repairs).
+def valuation_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout error of the house forest in each neighbourhood, the weakest first."""
+    train, _, _, holdout, _ = _house_forest(spark, base_dir)
+    return model.errors_by_zone(holdout, train.select("id", F.col("l3").alias("zone")))
+
+
+def apartment_train_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout predictions and RMSE of the apartment forest, to compare with the house forest."""
+    train, score = apartment_tables(spark, base_dir)
+    return model.train_forest(train, V.shared_predictors(train, score))[1]
+
+
+def quick_tables(train_raw: DataFrame, score_raw: DataFrame, rates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Light cleaning from the two listing tables and the daily rates (rule-based repairs).
 
     Train keeps market rows of the four valued property types with a price;
     score keeps every row.
@@ -126,14 +157,15 @@ def quick_tables(train_raw: DataFrame, score_raw: DataFrame) -> tuple[DataFrame,
         df = clean.with_ratios(clean.order_areas(df))
         return clean.one_hot(text.text_features(df))
 
-    train = currency.convert_fixed_rate(clean.filter_market(train_raw))
+    train = currency.convert_currency(clean.filter_market(train_raw), rates)
     train = clean.filter_types(clean.null_placeholder_prices(train), ("Casa", "Departamento", "PH", "Cochera"))
     return cut_lineage(common(train)), common(score_raw)
 
 
 def fit_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """A forest fitted on all complete cleaned train rows prices every score listing."""
-    train, score = quick_tables(tables.listings(spark, base_dir), tables.score_listings(spark, base_dir))
+    raw = tables.listings(spark, base_dir), tables.score_listings(spark, base_dir)
+    train, score = quick_tables(*raw, tables.fx_rates(spark, base_dir))
     _, pred = model.fit_predict(train, score, QUICK_PREDICTORS)
     return pred
 
@@ -147,9 +179,11 @@ def prune_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def evaluate_configs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train and holdout RMSE of each forest setting in the grid; every row is appended to the run log."""
-    train, score = house_tables(spark, base_dir)
-    results = model.evaluate_configs(train, V.shared_predictors(train, score), model.param_grid(**CONFIG_GRID))
+    """Train and holdout RMSE of house runs with other forest settings or stages; every row is appended to the run log."""
+    inputs = _inputs(spark, base_dir)
+    # No house stage learns from score listings.
+    inputs.score = spark.createDataFrame([], LISTING_SCHEMA)
+    results = V.evaluate_configurations(inputs, config.HOUSE, V.HOUSE_STAGES, CONFIGURATIONS)
     sinks.append_run_log(spark, sinks.output_root(spark) + "/run_log", [dict(r, model="house_grid") for r in results])
     rows = [(r["label"], r["params"], r["predictors"], r["train_rmse"], r["holdout_rmse"]) for r in results]
     schema = "label string, params map<string,string>, predictors array<string>, train_rmse double, holdout_rmse double"
@@ -226,3 +260,10 @@ def segment_feature_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment_tables(
         tables.listings(spark, base_dir), tables.score_listings(spark, base_dir), tables.listing_patches(spark, base_dir)
     )
+
+
+def mispriced_houses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every train house's asking price against that of a forest that never saw it, bargains first."""
+    inputs = _inputs(spark, base_dir)
+    inputs.score = spark.createDataFrame([], LISTING_SCHEMA)
+    return V.cross_fitted_prices(inputs, config.HOUSE, V.HOUSE_STAGES)

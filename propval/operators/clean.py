@@ -183,20 +183,21 @@ def null_placeholder_prices(df: DataFrame, floor: float | None = config.PRICE_FL
 INCONSISTENCY_RULES = ("baths_over_beds", "beds_over_rooms", "covered_over_total")
 
 
-def flag_inconsistent(df: DataFrame) -> DataFrame:
-    """One ``(id, rule)`` row per broken consistency rule of a listing."""
+def broken_rules(values: dict[str, Column] | None = None) -> Column:
+    """Names of the consistency rules that a listing breaks; ``values`` replaces its counts and areas."""
+    v = values or {c: F.col(c) for c in (*config.COUNT_COLUMNS, *config.AREA_COLUMNS)}
     apartment = F.coalesce(F.col("property_type") == "Departamento", F.lit(False))
-    baths = (F.col("bathrooms") > F.col("bedrooms")) & (~apartment | (F.col("bedrooms") > 0))
-    rules = F.array(
-        F.when(F.coalesce(baths, F.lit(False)), F.lit("baths_over_beds")),
-        F.when(F.coalesce(F.col("bedrooms") > F.col("rooms"), F.lit(False)), F.lit("beds_over_rooms")),
-        F.when(
-            F.coalesce(F.col("surface_covered") > F.col("surface_total"), F.lit(False)), F.lit("covered_over_total")
-        ),
-    )
-    return (
-        df.select("id", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
+    broken = (
+        (v["bathrooms"] > v["bedrooms"]) & (~apartment | (v["bedrooms"] > 0)),
+        v["bedrooms"] > v["rooms"],
+        v["surface_covered"] > v["surface_total"],
     )
+    return F.array_compact(F.array(*(F.when(b, F.lit(name)) for name, b in zip(INCONSISTENCY_RULES, broken, strict=True))))
+
+
+def flag_inconsistent(df: DataFrame) -> DataFrame:
+    """One ``(id, rule)`` row per broken consistency rule of a listing."""
+    return df.select("id", F.explode(broken_rules()).alias("rule"))
 
 
 def order_areas(df: DataFrame) -> DataFrame:

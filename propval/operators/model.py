@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from propval import config
 from propval.operators.impute import impute_median
+from propval.operators.quantiles import group_quantiles
 from propval.session import cut_lineage
 
 # Resolution of the hash used for the holdout split.
@@ -83,9 +84,18 @@ def complete_rows(df: DataFrame, predictors, target: str = "price") -> DataFrame
     return df.na.drop(subset=list(predictors) + [target])
 
 
-def fit_forest(train: DataFrame, predictors, params: dict | None = None, target: str = "price") -> PipelineModel:
-    """Fit assembler and forest on the complete rows of ``train``."""
+def fit_forest(
+    train: DataFrame, predictors, params: dict | None = None, target: str = "price", rows_per_task: int | None = None
+) -> PipelineModel:
+    """Fit assembler and forest on the complete rows of ``train``.
+
+    Every task sends the statistics of all nodes, whatever its number of rows, so
+    ``rows_per_task`` saves most of the work on small tables.  Rows are then dealt and sorted
+    by id, so that equal rows give equal forests.
+    """
     rows = cut_lineage(as_features(complete_rows(train, predictors, target), predictors, target=target))
+    if rows_per_task:
+        rows = rows.repartition(rows.count() // rows_per_task + 1, "id").sortWithinPartitions("id")
     return forest_pipeline(predictors, params, target).fit(rows)
 
 
@@ -129,7 +139,7 @@ def fill_for_scoring(score: DataFrame, train: DataFrame, predictors) -> DataFram
 
 
 def fit_predict(
-    train: DataFrame, score: DataFrame, predictors, params: dict | None = None, target: str = "price"
+    train: DataFrame, score: DataFrame, predictors, params: dict | None = None, target: str = "price", rows_per_task: int | None = None
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit on all complete train rows and predict every score row: ``(model, (id, prediction))``.
 
@@ -139,7 +149,7 @@ def fit_predict(
     """
     predictors = sorted(predictors)
     complete = complete_rows(train, predictors, target)
-    model = fit_forest(complete, predictors, params, target)
+    model = fit_forest(complete, predictors, params, target, rows_per_task)
     filled = fill_for_scoring(score, complete, predictors)
     return model, model.transform(filled).select("id", "prediction")
 
@@ -195,6 +205,19 @@ def worst_errors(errors: DataFrame, zones: DataFrame, k: int = 30, zone: str = "
     ).orderBy("rank")
 
 
+def errors_by_zone(holdout: DataFrame, zones: DataFrame) -> DataFrame:
+    """Rows, RMSE and median relative error of each ``zone`` in the holdout, the largest RMSE first.
+
+    ``zones`` maps ``id`` to ``zone``.
+    """
+    error = F.abs(F.col("actual") - F.col("predicted"))
+    rows = holdout.join(zones, "id").select("zone", error.alias("error"), (error / F.col("actual")).alias("rel_error"))
+    rows = cut_lineage(rows)
+    totals = rows.groupBy("zone").agg(F.count("*").alias("n"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))
+    middle = group_quantiles(rows, ["zone"], "rel_error", [0.5]).select("zone", F.col("q")[0].alias("median_rel_error"))
+    return totals.join(middle, "zone").select("zone", "n", "rmse", "median_rel_error").orderBy(F.desc("rmse"), "zone")
+
+
 def prune_features(
     df: DataFrame,
     candidates,
@@ -227,7 +250,7 @@ def evaluate_configs(df: DataFrame, predictors, grid: list[dict], fraction: floa
     """Train and holdout RMSE of each forest setting in ``grid`` on one seeded split.
 
     The split is materialised once; the settings are fitted with
-    ``Estimator.fitMultiple`` over one param map per setting (see ``param_grid``).  Returns a list of dicts ``(label, params, predictors, train_rmse, holdout_rmse)``.
+    ``Estimator.fitMultiple`` over one param map per setting (see ``param_grid``).  Returns, in the order of ``grid``, dicts ``(label, params, predictors, train_rmse, holdout_rmse)``.
     """
     predictors = sorted(predictors)
     rows = cut_lineage(
@@ -241,19 +264,17 @@ def evaluate_configs(df: DataFrame, predictors, grid: list[dict], fraction: floa
     est = forest(None, target)
     maps = [{est.getParam(name): value for name, value in g.items()} for g in grid]
     evaluator = RegressionEvaluator(labelCol=target, predictionCol="prediction", metricName="rmse")
-    out = []
+    out = [{} for _ in grid]
     for index, model in est.fitMultiple(fit_part, maps):
         g = grid[index]
         label = ",".join(f"{k}={v}" for k, v in sorted(g.items()))
-        out.append(
-            {
-                "label": label,
-                "params": {k: str(v) for k, v in sorted(g.items())},
-                "predictors": predictors,
-                "train_rmse": float(evaluator.evaluate(model.transform(fit_part))),
-                "holdout_rmse": float(evaluator.evaluate(model.transform(hold_part))),
-            }
-        )
+        out[index] = {
+            "label": label,
+            "params": {k: str(v) for k, v in sorted(g.items())},
+            "predictors": predictors,
+            "train_rmse": float(evaluator.evaluate(model.transform(fit_part))),
+            "holdout_rmse": float(evaluator.evaluate(model.transform(hold_part))),
+        }
     return out
 
 

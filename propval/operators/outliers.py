@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propval.config import ENVELOPE_MINIMUMS, Preset
+from propval.config import ENVELOPE_MINIMUMS, SPAN_MINIMUMS, Preset
 from propval.operators.clean import filter_ranges, in_bounds, with_price_m2, with_ratios
 from propval.operators.encoding import zone_price_stats
+from propval.session import fitted
 
 
 def filter_zone_deviation(
@@ -56,6 +57,19 @@ def filter_envelope(train: DataFrame, score: DataFrame, minimums: dict = ENVELOP
     return train.where(cond)
 
 
+def trim_to_span(train: DataFrame, score: DataFrame, segment: str = "segment", minimums: dict = SPAN_MINIMUMS) -> DataFrame:
+    """Keep train rows that lie, in every column, between its minimum and the segment's score maximum.
+
+    The maximums are one row per segment, joined as a table.  A NULL value fails, and so does
+    a column for which the segment has no score value.
+    """
+    spans = with_ratios(score).groupBy(segment).agg(*(F.max(c).alias(f"_max_{c}") for c in minimums))
+    inside = F.lit(True)
+    for c, low in minimums.items():
+        inside = inside & (F.col(c) >= low) & (F.col(c) <= F.col(f"_max_{c}"))
+    return with_ratios(train).join(fitted(spans), segment).where(inside).drop(*(f"_max_{c}" for c in minimums))
+
+
 def trim_and_refit(df: DataFrame, preset: Preset) -> DataFrame:
     """Range and zone-deviation trimming, then zone statistics refitted on the survivors.
 

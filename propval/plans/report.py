@@ -13,18 +13,23 @@ from propval.operators.quantiles import group_quantiles
 from propval.session import cut_lineage
 
 
-def zone_price_table(listings: DataFrame, rates: DataFrame, min_area: float = 10.0) -> DataFrame:
-    """Scoped, deduplicated, converted listings with ``price_m2`` (bad areas and prices NULLed)."""
-    scoped = filter_market(listings).select("id", "start_date", "end_date", "title", "description", "l3",
-                                             "property_type", "surface_covered", "price", "currency")
-    deduped = dedupe_postings(scoped)
-    usd = convert_currency(deduped, rates)
+REPORT_COLUMNS = ("id", "start_date", "end_date", "title", "description", "l3", "property_type", "surface_covered", "price", "currency")
+
+
+def price_per_m2(postings: DataFrame, rates: DataFrame, min_area: float = 10.0) -> DataFrame:
+    """Postings with the price in dollars and ``price_m2`` (bad areas and prices NULLed)."""
+    usd = convert_currency(postings, rates)
     cleaned = null_placeholder_prices(
         usd.withColumn("surface_covered", F.when(F.col("surface_covered") < min_area, None).otherwise(F.col("surface_covered")))
     )
     return cleaned.withColumn("price_m2", ratio("price", "surface_covered"))
 
 
+def zone_price_table(listings: DataFrame, rates: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Scoped, deduplicated, converted listings with ``price_m2``; ``keep`` names further columns to carry."""
+    return price_per_m2(dedupe_postings(filter_market(listings).select(*REPORT_COLUMNS, *keep)), rates)
+
+
 def rank_zones(priced: DataFrame, zone: str = "l3", by: str | None = None) -> DataFrame:
     """Per zone (and ``by`` value) with a price per m2: count, mean, std, min, exact quartiles, max.
 

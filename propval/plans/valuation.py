@@ -14,17 +14,26 @@ executor recompute from the last boundary instead of from the raw scan.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propval import config
 from propval.config import Preset
+from propval.functions.zones import normalize_zone
 from propval.operators import clean, currency, dedupe, encoding, features, geo, impute, model, patches, text
 from propval.operators.outliers import filter_zone_deviation
+from propval.operators.quantiles import quantiles_of
 from propval.session import cut_lineage
 
+# Rows that one task of a forest handles when several forests are fitted side by side.
+ROWS_PER_TASK = 50_000
+
 # The predictors a valuation run may use, when present in both tables.
 CANDIDATE_PREDICTORS = (
     "surface_covered",
@@ -74,6 +83,13 @@ class Stages:
     fill_coordinates: bool = True
     zone_price_cap: bool = True
     repair_area_scale: bool = False
+    repair_coordinates: bool = False
+    oof_zone_prices: bool = False
+
+
+# The switches that each part of a run reads, besides those of the parts before it.
+LOCATION_SWITCHES = ("subzones", "geocodes", "fill_coordinates", "repair_coordinates")
+COUNT_SWITCHES = ("impute_counts", "impute_areas", "repair_area_scale")
 
 
 HOUSE_STAGES = Stages()
@@ -93,23 +109,35 @@ class Inputs:
 
 
 def _scope(inp: Inputs, preset: Preset) -> tuple[DataFrame, DataFrame]:
-    """Patches, market scope, repost collapse and currency conversion; texts end here."""
-    train = patches.apply_patches(inp.train, inp.patches, "train")
-    # Every score listing is priced in the segment of its own type, so patches neither delete nor retype it.
-    cells = inp.patches.where((F.col("action") == "set") & (F.col("field") != "property_type"))
-    score = patches.apply_patches(inp.score, cells, "score")
-    train = dedupe.dedupe_postings(clean.filter_market(train))
-    score = dedupe.count_postings(clean.drop_scope_columns(score))
+    """Market scope, repost collapse, currency conversion and patches; texts end here.
+
+    Patched prices are in dollars, so they are set after the conversion.
+    """
+    train = dedupe.dedupe_postings(clean.filter_market(inp.train))
+    score = dedupe.count_postings(clean.drop_scope_columns(inp.score))
     train = currency.convert_currency(train, inp.rates)
     score = score.drop("currency").withColumn("was_converted", F.lit(False))
+    train = patches.apply_patches(train, inp.patches, "train")
+    # Every score listing is priced in the segment of its own type, so patches neither delete nor retype it.
+    cells = inp.patches.where((F.col("action") == "set") & (F.col("field") != "property_type"))
+    score = patches.apply_patches(score, cells, "score")
     in_segment = F.col("property_type").isin(*preset.types)
     return text.read_texts(train, in_segment), text.read_texts(score, in_segment)
 
 
+def _place(df: DataFrame, shapes: DataFrame, stages: Stages) -> DataFrame:
+    """``zone`` and ``official_zone`` in one spelling, so that no neighbourhood has two names."""
+    df = clean.swap_coordinates(df)
+    if stages.repair_coordinates:
+        df = geo.repair_coordinates(df).drop("coords_repaired")
+    df = geo.validate_zone(df, shapes)
+    df = df.withColumn("official_zone", normalize_zone(F.col("official_zone")))
+    return df.withColumn("zone_matches", F.coalesce(F.col("zone") == F.col("official_zone"), F.lit(False)))
+
+
 def _locate(train: DataFrame, score: DataFrame, inp: Inputs, stages: Stages) -> tuple[DataFrame, DataFrame]:
     """Unswap coordinates, match polygons, fill labels and coordinates, sub-zones and geocodes."""
-    train = geo.validate_zone(clean.swap_coordinates(train), inp.shapes)
-    score = geo.validate_zone(clean.swap_coordinates(score), inp.shapes)
+    train, score = _place(train, inp.shapes, stages), _place(score, inp.shapes, stages)
     # Train rows without a position or a label cannot be placed and are dropped before any fill.
     train = clean.require_complete(train, ["lat", "lon", "l3"])
     # The polygon match is the costly step; the fills below each read it twice (fit and apply).
@@ -189,6 +217,14 @@ def _trim(train: DataFrame, preset: Preset, stages: Stages) -> DataFrame:
     return encoding.zone_price_stats(kept.drop("zone_price_m2", "zone_price_m2_std", "zone_n", "level"))
 
 
+def _with_oof_prices(train: DataFrame) -> DataFrame:
+    """Zone prices of train rows from the other folds, so that no row's own price is in its encoding."""
+    found = encoding.zone_price_oof(train, train.limit(0)).select(
+        "id", F.col("oof_price_m2").alias("zone_price_m2"), F.col("oof_price_m2_std").alias("zone_price_m2_std")
+    )
+    return cut_lineage(train.drop("zone_price_m2", "zone_price_m2_std").join(found, "id"))
+
+
 def _price(train: DataFrame, score: DataFrame, preset: Preset, stages: Stages) -> tuple[DataFrame, DataFrame]:
     """Placeholder prices out, zone encoding, price imputation, trimming and the final score encoding."""
     train = clean.null_placeholder_prices(train)
@@ -202,23 +238,70 @@ def _price(train: DataFrame, score: DataFrame, preset: Preset, stages: Stages) -
         train = train.withColumn("price_imputed", F.lit(False))
     train = cut_lineage(_trim(train, preset, stages))
     score = encoding.apply_zone_price(score, train)
+    if stages.oof_zone_prices:
+        train = _with_oof_prices(train)
     if stages.estimated_price:
         train, score = encoding.estimate_price(train), encoding.estimate_price(score)
     return train, score
 
 
-def feature_tables(inp: Inputs, preset: Preset, stages: Stages) -> tuple[DataFrame, DataFrame]:
-    """The cleaned, imputed and encoded train and score tables of one segment."""
-    train, score = _scope(inp, preset)
-    train, score = _locate(train, score, inp, stages)
-    train, score = _segment(train, preset), _segment(score, preset)
-    train, score = _counts_and_areas(train, score, preset, stages)
+def feature_tables(inp: Inputs, preset: Preset, stages: Stages, shared: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """The cleaned, imputed and encoded train and score tables of one segment.
+
+    Runs over the same inputs and preset may pass one ``shared`` dict: what their stages have
+    in common is then computed once, up to the first switch in which they differ.
+    """
+    shared = {} if shared is None else shared
+    place = tuple(getattr(stages, name) for name in LOCATION_SWITCHES)
+    counts = place + tuple(getattr(stages, name) for name in COUNT_SWITCHES)
+    if counts not in shared:
+        if place not in shared:
+            train, score = _scope(inp, preset)
+            train, score = _locate(train, score, inp, stages)
+            shared[place] = _segment(train, preset), _segment(score, preset)
+        shared[counts] = _counts_and_areas(*shared[place], preset, stages)
+    train, score = shared[counts]
     train, score = _price(train, score, preset, stages)
     if stages.text_features:
         train, score = text.features_from_facts(train), text.features_from_facts(score)
     return cut_lineage(train.drop("facts")), cut_lineage(score.drop("facts"))
 
 
+def cross_fitted_prices(inp: Inputs, preset: Preset, stages: Stages, folds: int = 5, params: dict | None = None) -> DataFrame:
+    """Every priced train listing of a segment with the price that the other folds suggest.
+
+    Folds depend on ids alone.  For each fold a forest learns from the clean listings of the
+    others; zone prices and trimming come from these as well, so a listing's own price never
+    shapes its ``expected_price``.  Listings to judge take the way of score listings through
+    the run, which drops none.  ``gap`` is price / expected_price - 1 and
+    ``median_abs_gap`` the median of its size; the lowest gap comes first.
+    """
+    listings, _ = _scope(inp, preset)
+    listings = cut_lineage(listings)
+    train, judged = _locate(listings, listings, inp, stages)
+    train, judged = _segment(train, preset), _segment(judged, preset)
+    priced = clean.null_placeholder_prices(judged).where("price IS NOT NULL")
+    train, judged = _counts_and_areas(train, priced, preset, stages)
+    fold = encoding.fold_of("id", folds)
+
+    def judge(k: int) -> DataFrame:
+        known, own = _price(train.where(fold != k), judged.where(fold == k), preset, stages)
+        if stages.text_features:
+            known, own = text.features_from_facts(known), text.features_from_facts(own)
+        known = cut_lineage(known)
+        _, found = model.fit_predict(known, own, shared_predictors(known, own), params, rows_per_task=ROWS_PER_TASK)
+        prices = own.select("id", F.lit(k).alias("fold"), "price")
+        return cut_lineage(prices.join(found.withColumnRenamed("prediction", "expected_price"), "id"))
+
+    # A forest on few rows keeps few tasks busy, so the folds run side by side.
+    with ThreadPoolExecutor(folds) as pool:
+        parts = [pool.submit(inheritable_thread_target(inp.train.sparkSession)(judge), k) for k in range(folds)]
+        result = reduce(DataFrame.unionByName, [part.result() for part in parts])
+    result = result.withColumn("gap", F.col("price") / F.col("expected_price") - 1)
+    middle = quantiles_of(result.select(F.abs("gap").alias("size")), "size", [0.5])
+    return result.withColumn("median_abs_gap", F.lit(middle[0] if middle else None).cast("double")).orderBy("gap", "id")
+
+
 def shared_predictors(train: DataFrame, score: DataFrame, candidates=CANDIDATE_PREDICTORS) -> list[str]:
     """Candidates present in both tables, sorted by name."""
     return sorted(set(candidates) & set(train.columns) & set(score.columns))
@@ -264,5 +347,32 @@ def stages_dict(stages: Stages) -> dict:
     return {k: str(v) for k, v in asdict(stages).items()}
 
 
-def with_stage(stages: Stages, **changes) -> Stages:
-    return replace(stages, **changes)
+@dataclass(frozen=True)
+class Configuration:
+    """Forest settings and changed stage switches of one run to compare."""
+
+    params: dict = field(default_factory=dict)
+    stages: dict = field(default_factory=dict)
+
+    def named(self) -> dict[str, str]:
+        switches = {name: "on" if on else "off" for name, on in self.stages.items()}
+        return {name: str(value) for name, value in sorted({**self.params, **switches}.items())}
+
+
+def evaluate_configurations(inp: Inputs, preset: Preset, stages: Stages, configurations: Sequence[Configuration]) -> list[dict]:
+    """Train and holdout RMSE of every configuration, each on the feature tables that its stages give.
+
+    Configurations that switch the same stages share their tables; others share the stages
+    before the first difference.
+    """
+    groups: dict[Stages, list[Configuration]] = {}
+    for c in configurations:
+        groups.setdefault(replace(stages, **c.stages), []).append(c)
+    shared, results = {}, []
+    for changed, members in groups.items():
+        train, score = feature_tables(inp, preset, changed, shared)
+        scored = model.evaluate_configs(train, shared_predictors(train, score), [c.params for c in members])
+        for c, row in zip(members, scored, strict=True):
+            named = c.named()
+            results.append(dict(row, label=",".join(f"{k}={v}" for k, v in named.items()), params=named))
+    return results
