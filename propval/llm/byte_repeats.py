@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from propval.llm import repeats
+from propval.llm.columns import carries_columns
 from propval.llm.flat import map_texts, ranges, spans
 
 LENGTH, GRAM, FIRST = 100, 32, 8
@@ -67,6 +68,7 @@ def in_earlier_passage(length: int) -> repeats.Resolver:
     return resolve
 
 
+@carries_columns("doc_id", "text")
 def remove_repeated_bytes(
     docs: DataFrame, length: int = LENGTH, gram: int = GRAM, keep: Sequence[str] | None = None, often: int = repeats.COMMON
 ) -> DataFrame:

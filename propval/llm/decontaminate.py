@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propval.llm.columns import carries_columns
 from propval.llm.flat import LOWER, gram_ids, list_column, map_texts, ranges, sliding_min, span_hashes, whole_windows, word_spans
 from propval.llm.saved import save
 
@@ -105,6 +106,7 @@ class Passages:
         return [np.diff(words), list_column(hit_words, text_bounds), named]
 
 
+@carries_columns("text")
 def mark_contamination(
     docs: DataFrame, benchmark: DataFrame, keep: Sequence[str] | None = None, pass_chars: int = PASS_CHARS
 ) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propval.llm.columns import carries_columns
 from propval.llm.flat import list_column, map_texts
 
 FEATURES = 2048
@@ -129,6 +130,7 @@ def fit_bits(x: np.ndarray, bits: np.ndarray, weight: np.ndarray, rounds: int =
     return weights.astype(np.float64)
 
 
+@carries_columns("text")
 def predict_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with ``lang_pred``, its ``score`` from 0 to 1 and whether it is ``ambiguous``.
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propval.llm.columns import carries_columns
 from propval.llm.flat import LOWER, map_texts, span_hashes, text_blocks, word_spans
 
 # Letters, digits and non-ASCII characters.
@@ -162,6 +163,7 @@ class Index:
         return np.concatenate(which), np.concatenate(place), np.concatenate(share)
 
 
+@carries_columns("text")
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = MENTIONS + NOTICES, keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with ``n_words`` and all ``notices`` in their texts.
 

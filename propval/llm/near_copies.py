@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from propval.llm.columns import carries_columns
 from propval.llm.components import components, local_components
 from propval.llm.flat import LOWER, SPACE_SEPARATED, gram_ids, list_column, map_texts, mix, pair, ranges, signed, span_hashes, word_spans
 from propval.llm.marks import Marks
@@ -141,6 +142,7 @@ def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
     return texts.withColumn("id", F.xxhash64("doc_id")).mapInArrow(marked, texts.schema)
 
 
+@carries_columns("doc_id", "text")
 def near_copies(docs: DataFrame, percent: int = PERCENT, keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with ``n_shingles``, the ``component_id`` they belong to and whether they are ``kept``.
 

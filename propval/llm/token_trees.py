@@ -18,6 +18,8 @@ from propval.llm.bpe import PieceIds, task_vocabulary
 from propval.llm.flat import map_texts
 
 LEAF_PIECES = 32
+# Unchanged bytes on each side of an edit that are read with it, more than any special token has.
+CONTEXT = 32
 
 
 class TokenTree:
@@ -75,27 +77,47 @@ class TokenTree:
             self._build(*self._leaves(new))
             return
         (first, at), (last, _) = self._leaf_at(start), self._leaf_at(max(start, end - 1))
-        while first > 0 and (at == start or not self.leaves[first]):
-            first -= 1
-            at -= len(self.leaves[first])
-        old = b"".join(self.leaves[first : last + 1])
-        text = old[: start - at] + new + old[end - at :]
-        # Pieces after the edit are as before once a piece starts where one did: at the next leaf.
+        middle = b"".join(self.leaves[first : last + 1])
+        # An edit can join pieces on either side, or break them, up to CONTEXT bytes or a run of
+        # white space before it.  Further pieces are as before where old and new ones start at
+        # the same byte, which is looked for at the bounds of leaves.
+        near, first = self._leaves_before(first, CONTEXT)
+        text = near + middle[: start - at] + new + middle[end - at :]
         stop = last + 1
         while True:
-            after = next((i for i in range(stop, len(self.leaves)) if self.leaves[i]), len(self.leaves))
-            follow = self.leaves[after] if after < len(self.leaves) else b""
-            data = np.frombuffer(text + follow, np.uint8)
+            lead, before = self._leaves_before(first, CONTEXT)
+            follow, after = self._leaves_after(stop, CONTEXT)
+            data = np.frombuffer(lead + text + follow, np.uint8)
             starts, entries = self.pieces.pieces(data, np.array([0, len(data)]))
             self.encoded += len(data)
-            if not follow or len(text) in starts:
+            left, right = not lead or len(lead) in starts, not follow or len(lead) + len(text) in starts
+            if left and right:
                 break
-            text, stop = text + follow, after + 1
-        inside = starts < len(text)
+            if not left:
+                text, first = lead + text, before
+            if not right:
+                text, stop = text + follow, after
+        inside = (starts >= len(lead)) & (starts < len(lead) + len(text))
         self._set(first, text, int(self.pieces.sizes[entries[inside]].sum()))
         for leaf in range(first + 1, stop):
             self._set(leaf, b"", 0)
 
+    def _leaves_before(self, leaf: int, least: int) -> tuple[bytes, int]:
+        """At least so many bytes of whole leaves before one, if there are, and the first of them."""
+        text = b""
+        while leaf > 0 and len(text) < least:
+            leaf -= 1
+            text = self.leaves[leaf] + text
+        return text, leaf
+
+    def _leaves_after(self, leaf: int, least: int) -> tuple[bytes, int]:
+        """At least so many bytes of whole leaves from one on, if there are, and the next leaf."""
+        text = b""
+        while leaf < len(self.leaves) and len(text) < least:
+            text += self.leaves[leaf]
+            leaf += 1
+        return text, leaf
+
 
 def count_after_edits(docs: DataFrame, definition: str, edits: str = "edits", keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with token counts before and after the ``edits`` of each text.

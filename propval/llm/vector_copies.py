@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propval.llm.columns import carries_columns
 from propval.llm.components import components, local_components
 from propval.llm.saved import save
 
@@ -80,6 +81,7 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+@carries_columns("vec_id", "label", "embedding")
 def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, keep: Sequence[str] | None = None) -> DataFrame:
     """``vectors`` with ``n_links``, ``component_id`` and whether they are ``kept``.
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from propval.llm import repeats
+from propval.llm.columns import carries_columns
 from propval.llm.flat import SPACE_SEPARATED, map_texts, ranges, span_hashes, word_spans
 from propval.llm.fm_index import occurs_earlier
 
@@ -35,6 +36,7 @@ def in_earlier_passage(length: int) -> repeats.Resolver:
     return resolve
 
 
+@carries_columns("doc_id", "text")
 def remove_repeated_words(
     docs: DataFrame, length: int = LENGTH, gram: int = GRAM, keep: Sequence[str] | None = None, often: int = repeats.COMMON
 ) -> DataFrame:

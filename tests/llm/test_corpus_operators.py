@@ -171,6 +171,23 @@ def test_edited_counts_match_new_counts(docs):
             assert tree.tokens == len(pieces.encode(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]))[0])
 
 
+def test_edits_that_join_or_break_pieces_across_leaves(monkeypatch):
+    monkeypatch.setattr(token_trees, "LEAF_PIECES", 2)
+    _, pieces = bpe.task_vocabulary(bpe.read_vocabulary(bpe.vocabulary_path()))
+    pick = random.Random(10)
+    parts = ["a", "\n", "\n\n", ".", " ", "  ", "<|endoftext|>", "<|endof", "text|>", "'", "ll", "12", "é"]
+    for _ in range(400):
+        text = "".join(pick.choice(parts) for _ in range(pick.randint(0, 60)))
+        tree = token_trees.TokenTree(text.encode(), pieces)
+        for _ in range(4):
+            a = pick.randint(0, len(text))
+            b, new = min(len(text), a + pick.choice([0, 1, 2, 7])), pick.choice(["", "", "\n", "a", "text|>", " "])
+            tree.replace(len(text[:a].encode()), len(text[:b].encode()), new.encode())
+            text = text[:a] + new + text[b:]
+            raw = np.frombuffer(text.encode(), np.uint8)
+            assert tree.tokens == len(pieces.encode(raw, np.array([0, len(raw)]))[0]), text
+
+
 def test_languages_on_held_out_texts(spark):
     pick = random.Random(2)
     parts = {"aa": ["the", "ing", "and", "of"], "bb": ["der", "ung", "sch", "ü"], "cc": ["que", "eau", "é", "les"]}
