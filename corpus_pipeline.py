@@ -1,6 +1,6 @@
 """From raw documents to tokens: five stages, each written before the next reads it.
 
-Texts in no known language go; one document of each group of near copies stays; passages
+Texts without a language go; one document of each group of near copies stays; passages
 that repeat earlier ones are cut out; documents with benchmark passages go; what is left
 is encoded, and decoded again as a check on the tokens.
 """
@@ -19,7 +19,11 @@ from propval.llm.word_repeats import remove_repeated_words
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents in a language of the labelled ones; a missing label is filled with the prediction."""
+    """Documents with words; a missing label is filled with the most likely of the labelled languages.
+
+    Null texts and texts without any letter have no language and go.  A text in a language
+    that no label covers stays, under the label of the most similar one.
+    """
     model = fit_languages(docs.where(~held_out()))
     if not model.languages:
         return docs
