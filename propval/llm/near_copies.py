@@ -26,8 +26,8 @@ SHINGLE = 5
 PERCENT = 75
 # 32 bands of four values miss a pair at 75 % similarity with probability 5e-6.
 BANDS, HASHES_PER_BAND = 32, 2
-# Members of a family in one block; a task compares two blocks.
-BLOCK = 256
+# Members of a family in one block, and about how many shingles they may have; a task compares two blocks.
+BLOCK, BLOCK_SHINGLES = 256, 1 << 18
 COLUMNS = 8192
 
 _FACTORS = np.random.default_rng(4099).integers(1, 2**63, BANDS * HASHES_PER_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -111,8 +111,9 @@ def links_in_block(bounds: np.ndarray, shingles: np.ndarray, percent: int) -> np
 
 def confirmed_links(members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect what is linked within each family of ``members`` (family, doc, shingles)."""
-    sizes = members.groupBy("family").agg(F.count("*").alias("n"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    needed = F.greatest(F.count("*") / BLOCK, F.sum(F.size("shingles")) / BLOCK_SHINGLES)
+    sizes = members.groupBy("family").agg(F.ceil(needed).cast("int").alias("blocks"))
+    blocks = F.col("blocks")
     dealt = members.join(sizes, "family").withColumn("block", F.pmod(F.hash("doc"), blocks))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     dealt = dealt.select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc", "shingles")
@@ -124,7 +125,11 @@ def confirmed_links(members: DataFrame, percent: int) -> DataFrame:
         bounds = np.append(0, np.cumsum(sets.value_lengths().to_numpy(zero_copy_only=False)))
         label = local_components(links_in_block(bounds, sets.flatten().to_numpy(), percent))
         linked = label != np.arange(len(label))
-        return pa.table({"a": doc[linked], "b": doc[label[linked]]})
+        found = pa.table({"a": doc[linked], "b": doc[label[linked]]})
+        # Freed buffers would otherwise stay with this worker.
+        del rows, sets
+        pa.default_memory_pool().release_unused()
+        return found
 
     return dealt.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
 
