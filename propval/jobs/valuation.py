@@ -166,7 +166,7 @@ def fit_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """A forest fitted on all complete cleaned train rows prices every score listing."""
     raw = tables.listings(spark, base_dir), tables.score_listings(spark, base_dir)
     train, score = quick_tables(*raw, tables.fx_rates(spark, base_dir))
-    _, pred = model.fit_predict(train, score, QUICK_PREDICTORS)
+    _, pred = model.fit_predict(train, score, QUICK_PREDICTORS, rows_per_task=V.ROWS_PER_TASK)
     return pred
 
 
