@@ -84,6 +84,11 @@ def complete_rows(df: DataFrame, predictors, target: str = "price") -> DataFrame
     return df.na.drop(subset=list(predictors) + [target])
 
 
+def dealt(rows: DataFrame, rows_per_task: int = 50_000) -> DataFrame:
+    """``rows`` dealt by id to as many tasks as they need, in the order of ids."""
+    return rows.repartition(rows.count() // rows_per_task + 1, "id").sortWithinPartitions("id")
+
+
 def fit_forest(
     train: DataFrame, predictors, params: dict | None = None, target: str = "price", rows_per_task: int | None = None
 ) -> PipelineModel:
@@ -95,7 +100,7 @@ def fit_forest(
     """
     rows = cut_lineage(as_features(complete_rows(train, predictors, target), predictors, target=target))
     if rows_per_task:
-        rows = rows.repartition(rows.count() // rows_per_task + 1, "id").sortWithinPartitions("id")
+        rows = dealt(rows, rows_per_task)
     return forest_pipeline(predictors, params, target).fit(rows)
 
 
@@ -122,7 +127,7 @@ def train_forest(
             "_holdout", holdout_flag(fraction, seed)
         )
     )
-    model = forest_pipeline(predictors, params, target).fit(rows.where(~F.col("_holdout")))
+    model = forest_pipeline(predictors, params, target).fit(dealt(rows.where(~F.col("_holdout"))))
     scored = model.transform(rows.where(F.col("_holdout"))).select(
         "id", F.col(target).alias("actual"), F.col("prediction").alias("predicted")
     )
@@ -265,7 +270,7 @@ def evaluate_configs(df: DataFrame, predictors, grid: list[dict], fraction: floa
     maps = [{est.getParam(name): value for name, value in g.items()} for g in grid]
     evaluator = RegressionEvaluator(labelCol=target, predictionCol="prediction", metricName="rmse")
     out = [{} for _ in grid]
-    for index, model in est.fitMultiple(fit_part, maps):
+    for index, model in est.fitMultiple(dealt(fit_part), maps):
         g = grid[index]
         label = ",".join(f"{k}={v}" for k, v in sorted(g.items()))
         out[index] = {
