@@ -1,4 +1,4 @@
-"""Named market jobs: price changes of reposts, listings to review, homes comparable to those to value."""
+"""Named market jobs: price changes, time online, price index, listings to review, homes comparable to those to value."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from propval import config
 from propval.functions.numeric import SEQUENCE_PLACEHOLDERS, repdigits
 from propval.jobs.cleaning import CONVERTED_PRICES_SQL
-from propval.operators import clean, comparables, currency, outliers, review
+from propval.operators import clean, comparables, currency, lifetimes, outliers, review
+from propval.plans import price_index
 from propval.plans.report import zone_price_table
 from propval.session import cut_lineage
 from propval.sources import tables
@@ -83,3 +84,33 @@ def trim_to_score_span(spark: SparkSession, base_dir: str) -> DataFrame:
         for table in (tables.listings, tables.score_listings)
     )
     return outliers.trim_to_span(train, score).select("id", "segment")
+
+
+# Shares of adverts still online are multiplied up day by day.
+DAYS_ON_MARKET_SQL = """
+WITH m AS (SELECT * FROM listings WHERE l1 = 'Argentina' AND l2 = 'Capital Federal' AND operation_type = 'Venta'),
+day AS (SELECT max(start_date) AS export FROM m),
+a AS (SELECT min(start_date) AS s, max(end_date) AS e, arg_max(struct_pack(z := l3, t := property_type), (start_date, id)) AS last
+      FROM m WHERE title IS NOT NULL AND description IS NOT NULL GROUP BY title, description),
+l AS (SELECT trim(replace(replace(replace(replace(replace(lower(last.z), 'agronomía', 'agronomia'), 'constitución', 'constitucion'),
+               'villa pueyrredón', 'villa pueyrredon'), 'san nicolás', 'san nicolas'), 'villa general mitre', 'villa gral. mitre')) AS zone,
+             last.t AS property_type, date_diff('day', s, least(e, export)) AS days, e > export AS open
+      FROM a, day WHERE e >= s AND last.z IS NOT NULL),
+c AS (SELECT zone, property_type, days, count(*) AS n, count(*) FILTER (open) AS n_open FROM l GROUP BY ALL),
+r AS (SELECT *, 1 - (n - n_open) / sum(n) OVER (PARTITION BY zone, property_type ORDER BY days DESC) AS stay FROM c),
+k AS (SELECT *, round(product(stay) OVER (PARTITION BY zone, property_type ORDER BY days), 9) AS share FROM r)
+SELECT zone, property_type, sum(n)::BIGINT AS n, sum(n_open)::BIGINT AS n_open, min(days) FILTER (share <= 0.75)::INT AS q25_days,
+  min(days) FILTER (share <= 0.5)::INT AS median_days, min(days) FILTER (share <= 0.25)::INT AS q75_days
+FROM k GROUP BY zone, property_type
+"""
+
+
+def days_on_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long homes stay advertised in each neighbourhood, per property type."""
+    postings = clean.filter_market(tables.listings(spark, base_dir))
+    return lifetimes.days_on_market(postings.select("id", "start_date", "end_date", "title", "description", "l3", "property_type"))
+
+
+def monthly_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How prices moved from month to month for homes of equal size, type and neighbourhood."""
+    return price_index.monthly_price_index(tables.listings(spark, base_dir), tables.fx_rates(spark, base_dir))

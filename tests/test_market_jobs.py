@@ -18,8 +18,14 @@ from propval.operators.review import repost_price_changes, review_worklist
 # Inside the city box, and just outside it.
 LAT, LON = -34.6, -58.45
 
+MATCHED = [
+    (J.repost_price_changes, J.REPOST_CHANGES_SQL),
+    (J.trim_to_score_span, J.SCORE_SPAN_KEPT_SQL),
+    (J.days_on_market, J.DAYS_ON_MARKET_SQL),
+]
 
-@pytest.mark.parametrize("job,sql", [(J.repost_price_changes, J.REPOST_CHANGES_SQL), (J.trim_to_score_span, J.SCORE_SPAN_KEPT_SQL)])
+
+@pytest.mark.parametrize("job,sql", MATCHED)
 def test_job_matches_sql(spark, sf001, job, sql):
     assert assert_same(job(spark, sf001), sql, sf001, rel=1e-7) > 0
 
