@@ -103,7 +103,11 @@ APARTMENT = Preset(
     ph_target=None,
 )
 
-PARKING = Preset(name="parking", types=("Cochera",))
+PARKING = Preset(
+    name="parking",
+    types=("Cochera",),
+    bounds={"surface_covered": (5, 50), "price": (10_000, None), "price_m2": (None, 10_000)},
+)
 
 # Fixed minimums of the envelope filter, shared by all segments.
 ENVELOPE_MINIMUMS = {"rooms": 2, "bedrooms": 1, "surface_total": 30}

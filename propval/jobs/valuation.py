@@ -192,9 +192,8 @@ def evaluate_configs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- full runs
 
-def _run(spark: SparkSession, name: str, train: DataFrame, score: DataFrame, preset, stages) -> DataFrame:
-    """Value ``score``, write ``(id, price)`` as CSV with a header, log the run and read the file back."""
-    result = V.value(train, score, preset)
+def _publish(spark: SparkSession, name: str, result: V.Valuation, stages: V.Stages) -> DataFrame:
+    """Write ``(id, price)`` as CSV with a header, log the run and read the file back."""
     out = sinks.new_run_folder(spark, f"{name}_predictions")
     sinks.write_table(result.predictions, out, "csv")
     params = dict(result.params)
@@ -206,19 +205,46 @@ def _run(spark: SparkSession, name: str, train: DataFrame, score: DataFrame, pre
         [{"model": name, "label": name, "params": params, "predictors": result.predictors,
           "train_rmse": None, "holdout_rmse": result.holdout_rmse}],
     )
-    return spark.read.schema("id long, price double").option("header", "true").csv(out)
+    return _read_prices(spark, out)
 
 
-def house_valuation(spark: SparkSession, base_dir: str) -> DataFrame:
+def _read_prices(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("id long, price double").option("header", "true").csv(path)
+
+
+def house_valuation(spark: SparkSession, base_dir: str, params: dict | None = None) -> DataFrame:
     """Price every score house (PH included) with a forest trained on clean train houses."""
     train, score = house_tables(spark, base_dir)
-    return _run(spark, "house", train, score, config.HOUSE, V.HOUSE_STAGES)
+    return _publish(spark, "house", V.value(train, score, config.HOUSE, params), V.HOUSE_STAGES)
 
 
 def apartment_valuation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price every score apartment with a forest trained on clean train apartments."""
     train, score = apartment_tables(spark, base_dir)
-    return _run(spark, "apartment", train, score, config.APARTMENT, V.APARTMENT_STAGES)
+    return _publish(spark, "apartment", V.value(train, score, config.APARTMENT), V.APARTMENT_STAGES)
+
+
+# Segment in which a listing is valued, by its property type as advertised.
+SEGMENTS = {kind: preset.name for preset in (config.HOUSE, config.APARTMENT, config.PARKING) for kind in preset.types}
+
+
+def value_all_listings(spark: SparkSession, base_dir: str, params: dict | None = None) -> DataFrame:
+    """Price every score listing with the model of its segment; types without a model get a NULL price.
+
+    Each model's error is added to the run log, and the prices of all segments are written
+    together as CSV.  Parking spaces are few, so their forest learns from apartments as well.
+    """
+    houses = house_valuation(spark, base_dir, params)
+    train, score = apartment_tables(spark, base_dir)
+    apartments = _publish(spark, "apartment", V.value(train, score, config.APARTMENT, params), V.APARTMENT_STAGES)
+    parking, spaces = V.feature_tables(_inputs(spark, base_dir, with_geocodes=False), config.PARKING, V.PARKING_STAGES)
+    spaces = _publish(spark, "parking", V.value_parking(parking, train, spaces, params), V.PARKING_STAGES)
+
+    segment = F.create_map(*(F.lit(x) for pair in SEGMENTS.items() for x in pair))[F.col("property_type")]
+    listed = tables.score_listings(spark, base_dir).select("id", F.coalesce(segment, F.lit("other")).alias("segment"))
+    out = sinks.new_run_folder(spark, "all_predictions")
+    sinks.write_table(listed.select("id").join(houses.union(apartments).union(spaces), "id", "left"), out, "csv")
+    return listed.join(_read_prices(spark, out), "id").select("id", "segment", "price")
 
 
 class MissingPeerPrediction(ValueError):

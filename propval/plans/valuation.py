@@ -94,6 +94,10 @@ COUNT_SWITCHES = ("impute_counts", "impute_areas", "repair_area_scale")
 
 HOUSE_STAGES = Stages()
 APARTMENT_STAGES = Stages(subzones=False, geocodes=False, fill_coordinates=False, estimated_price=True, repair_area_scale=True)
+# A neighbourhood has few parking spaces, so a space's own price must not be in its zone price.
+PARKING_STAGES = replace(
+    APARTMENT_STAGES, impute_counts=False, impute_price=False, zone_price_cap=False, repair_area_scale=False, oof_zone_prices=True
+)
 
 
 @dataclass
@@ -343,6 +347,31 @@ def value(
     return Valuation(predictions, kept, rmse, imp, rounds, p)
 
 
+def value_parking(parking: DataFrame, apartments: DataFrame, score: DataFrame, params: dict | None = None, fraction: float = 0.1) -> Valuation:
+    """Price parking spaces with a forest that learns from apartments as well.
+
+    ``parking`` and ``apartments`` are train feature tables, ``score`` that of the spaces to
+    price.  Values that a space lacks take the median of the train spaces.  The error is that
+    of held-out parking spaces alone.
+    """
+    parking, score = (clean.with_ratios(clean.set_fixed_counts(df)).na.fill(0.0, ["area_per_bath"]) for df in (parking, score))
+    known = [c for c in shared_predictors(parking, score) if c in apartments.columns]
+    spaces = cut_lineage(model.as_features(parking, known))
+    score = impute.impute_median(model.as_features(score, known, target=None), known, fit_on=spaces)
+    spaces = impute.impute_median(spaces, known)
+    pooled = spaces.withColumn("is_parking", F.lit(1.0)).unionByName(
+        model.as_features(apartments, known).withColumn("is_parking", F.lit(0.0))
+    )
+    predictors = sorted([*known, "is_parking"])
+    pooled = cut_lineage(model.complete_rows(pooled, predictors))
+    forest, holdout, _ = model.train_forest(pooled, predictors, fraction, params=params)
+    rmse = model.rmse_of(holdout.join(spaces.select("id"), "id", "left_semi"))
+    _, found = model.fit_predict(pooled, score.withColumn("is_parking", F.lit(1.0)), predictors, params, rows_per_task=ROWS_PER_TASK)
+    settings = {**config.FOREST_PARAMS, **(params or {}), "holdout_fraction": fraction}
+    prices = found.withColumnRenamed("prediction", "price")
+    return Valuation(prices, predictors, rmse, model.importances(forest, predictors), 1, settings)
+
+
 def stages_dict(stages: Stages) -> dict:
     return {k: str(v) for k, v in asdict(stages).items()}
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from propval import config
 from propval.jobs import valuation as J
 from propval.plans import valuation as V
-from propval.sources import tables
+from propval.sources import sinks, tables
 
 
 def test_house_run_prices_every_score_house(spark, sf001):
@@ -54,6 +54,20 @@ def test_apartment_tables_keep_every_score_apartment(spark, sf001):
     assert train.where(F.col("property_type") != "Departamento").count() == 0
 
 
+def test_every_score_listing_is_priced_once(spark, sf001):
+    """Small forests; the prices of each segment lie within those of its train listings."""
+    rows = J.value_all_listings(spark, sf001, {"numTrees": 5, "maxDepth": 6}).collect()
+    kinds = {"Casa": "house", "PH": "house", "Departamento": "apartment", "Cochera": "parking"}
+    raw = tables.score_listings(spark, sf001).select("id", "property_type").collect()
+    assert sorted((r["id"], r["segment"]) for r in rows) == sorted((r["id"], kinds.get(r["property_type"], "other")) for r in raw)
+    assert all((r["price"] is None) == (r["segment"] == "other") for r in rows)
+    assert min(r["price"] for r in rows if r["price"]) >= 10_000
+    # Parking is priced as such, not like the apartments in the same model.
+    assert max(r["price"] for r in rows if r["segment"] == "parking") < 100_000
+    logged = spark.read.parquet(sinks.output_root(spark) + "/run_log").where("holdout_rmse > 0").select("model")
+    assert {"house", "apartment", "parking"} <= {r["model"] for r in logged.collect()}
+
+
 def test_segment_tables_keep_score_rows(spark, sf0001):
     from propval.plans.segments import segment_tables
 
