@@ -13,7 +13,7 @@ from propval.session import fitted
 DIVISORS = (1000.0, 100.0, 10.0)
 
 
-def ratio_features(df: DataFrame) -> DataFrame:
+def count_and_area_ratios(df: DataFrame) -> DataFrame:
     """Area and count ratios; any NULL input or zero divisor gives NULL."""
     return df.withColumns(
         {
@@ -23,11 +23,15 @@ def ratio_features(df: DataFrame) -> DataFrame:
             "area_per_bath": ratio("surface_total", "bathrooms"),
             "area_ratio": ratio("surface_total", "surface_covered"),
             "rooms_per_bedroom": ratio("rooms", "bedrooms"),
-            "description_length": F.length("description"),
         }
     )
 
 
+def ratio_features(df: DataFrame) -> DataFrame:
+    """The ratios and the length of the description."""
+    return count_and_area_ratios(df).withColumn("description_length", F.length("description"))
+
+
 def quantile_edges(df: DataFrame, column: str, quantiles=config.AREA_QUANTILES) -> list[float]:
     """Exact interpolated quantiles of the non-NULL values, repeated edges dropped.
 

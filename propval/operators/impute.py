@@ -126,7 +126,8 @@ def impute_by_mode(df: DataFrame, donors: DataFrame, house_rule: bool = False, f
     Donors are complete rows (e.g. train and score together).  Order: rooms,
     the one-room repair for houses, bedrooms, the swap / +1 rules, bathrooms,
     the studio rule; missing modes fall back to 1.  The one-room repair takes
-    its area deciles from ``fit_on``, by default from ``df``.
+    its area deciles and their medians from ``fit_on`` with rooms filled likewise, by default
+    from ``df``.
     """
     from propval.operators.clean import order_counts, set_fixed_counts
 
@@ -136,11 +137,15 @@ def impute_by_mode(df: DataFrame, donors: DataFrame, house_rule: bool = False, f
     baths_by_beds = mode_by(complete, ["bedrooms"], "bathrooms", "_m_baths")
     flags = {f"{c}_imputed": F.col(c).isNull() for c in config.COUNT_COLUMNS}
     out = df.withColumns(flags)
-    out = out.join(fitted(rooms_by_beds), "bedrooms", "left").withColumn(
-        "rooms", F.coalesce(F.col("rooms"), F.col("_m_rooms"), F.lit(1.0))
-    ).drop("_m_rooms")
+    lookup = fitted(rooms_by_beds)
+
+    def with_rooms(rows: DataFrame) -> DataFrame:
+        rooms = F.coalesce(F.col("rooms"), F.col("_m_rooms"), F.lit(1.0))
+        return rows.join(lookup, "bedrooms", "left").withColumn("rooms", rooms).drop("_m_rooms")
+
+    out = with_rooms(out)
     if house_rule:
-        out = repair_rooms_by_bin_median(out, fit_on)
+        out = repair_rooms_by_bin_median(out, fit_on if fit_on is None else with_rooms(fit_on))
     out = out.join(fitted(beds_by_rooms), "rooms", "left").withColumn(
         "bedrooms", F.coalesce(F.col("bedrooms"), F.col("_m_beds"), F.lit(1.0))
     ).drop("_m_beds")

@@ -32,14 +32,19 @@ def _typed(df: DataFrame) -> DataFrame:
     return clean.one_hot(df.withColumnRenamed("is_ph", "was_ph")).withColumn("is_ph", F.col("was_ph")).drop("was_ph")
 
 
+def _without_texts(df: DataFrame) -> DataFrame:
+    """What the run needs to know of the texts, in their place."""
+    return text.read_texts(df.withColumn("description_length", F.length("description")), F.lit(True))
+
+
 def _prepare(train: DataFrame, score: DataFrame, patch_table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Scope, fixed-rate conversion, location repair, type indicators, patches, invalid values."""
-    train = currency.convert_fixed_rate(clean.filter_market(train))
-    score = clean.drop_scope_columns(score).drop("currency").withColumn("was_converted", F.lit(False))
+    train = _without_texts(currency.convert_fixed_rate(clean.filter_market(train)))
+    score = _without_texts(clean.drop_scope_columns(score).drop("currency").withColumn("was_converted", F.lit(False)))
     train = repair_locations(clean.recode_ph(train, "Casa"), drop_incomplete=True)
     score = repair_locations(clean.recode_ph(score, "Casa"), drop_incomplete=False)
     train = patches.apply_patches(_typed(train), patch_table, "train")
-    score = patches.apply_patches(_typed(score), patch_table, "score")
+    score = patches.apply_patches(_typed(score), patches.without_loss(patch_table), "score")
 
     def invalidate(df: DataFrame, drop: bool) -> DataFrame:
         df = clean.null_placeholder_prices(clean.null_invalid_areas(clean.null_invalid_counts(df, COUNT_RULES)), None)
@@ -62,8 +67,8 @@ def _segment(train: DataFrame, score: DataFrame, segment: str) -> tuple[DataFram
     else:
         house = segment == "house"
         donors = cut_lineage(donors)
-        tr = cut_lineage(impute.impute_by_mode(tr, donors, house_rule=house))
         sc = cut_lineage(impute.impute_by_mode(sc, donors, house_rule=house, fit_on=tr))
+        tr = cut_lineage(impute.impute_by_mode(tr, donors, house_rule=house))
     sc = impute.impute_areas(sc, drop_missing=False, use_means=False)
     tr = impute.impute_areas(tr, drop_missing=True, use_means=False)
     if segment != "parking":
@@ -84,7 +89,7 @@ def _segment(train: DataFrame, score: DataFrame, segment: str) -> tuple[DataFram
 def _finish(df: DataFrame) -> DataFrame:
     """Text features, ratios and the last clean-up before modelling."""
     flags = ["needs_work", "like_new", "is_duplex", "in_premium_zone", "was_converted"]
-    df = features.ratio_features(text.text_features(df))
+    df = features.count_and_area_ratios(text.features_from_facts(df).drop("facts"))
     numeric = [c for c in ("area_per_room", "area_per_bath", "area_ratio", "rooms_per_bedroom", "price_m2") if c in df.columns]
     return clean.sanitize_features(df, flags=flags, zero_fill=("rooms_per_bedroom",), numeric=numeric)
 

@@ -123,8 +123,7 @@ def _scope(inp: Inputs, preset: Preset) -> tuple[DataFrame, DataFrame]:
     score = score.drop("currency").withColumn("was_converted", F.lit(False))
     train = patches.apply_patches(train, inp.patches, "train")
     # Every score listing is priced in the segment of its own type, so patches neither delete nor retype it.
-    cells = inp.patches.where((F.col("action") == "set") & (F.col("field") != "property_type"))
-    score = patches.apply_patches(score, cells, "score")
+    score = patches.apply_patches(score, patches.without_loss(inp.patches), "score")
     in_segment = F.col("property_type").isin(*preset.types)
     return text.read_texts(train, in_segment), text.read_texts(score, in_segment)
 

@@ -71,9 +71,13 @@ def test_every_score_listing_is_priced_once(spark, sf001):
 def test_segment_tables_keep_score_rows(spark, sf0001):
     from propval.plans.segments import segment_tables
 
-    out = segment_tables(
-        tables.listings(spark, sf0001), tables.score_listings(spark, sf0001), tables.listing_patches(spark, sf0001)
-    )
+    # Patches that delete and retype a listing to value must not take it out of the table.
+    first, second = (r["id"] for r in tables.score_listings(spark, sf0001).select("id").orderBy("id").limit(2).collect())
+    fixes = [(10**9, first, "score", "delete", None, None), (10**9 + 1, second, "score", "set", "property_type", "Lote")]
+    given = tables.listing_patches(spark, sf0001)
+    columns = "patch_id long, listing_id long, target string, action string, field string, new_value string"
+    given = given.unionByName(spark.createDataFrame(fixes, columns))
+    out = segment_tables(tables.listings(spark, sf0001), tables.score_listings(spark, sf0001), given)
     score = out.where(F.col("role") == "score")
     raw = tables.score_listings(spark, sf0001).where(F.col("property_type").isin("Casa", "PH", "Departamento", "Cochera"))
     assert score.count() == raw.count()
