@@ -99,3 +99,15 @@ def test_evaluate_configs_scores_each_setting(spark):
     for r in out:
         assert r["train_rmse"] >= 0 and r["holdout_rmse"] >= 0
         assert r["predictors"] == ["noise", "signal"]
+
+
+def test_large_forest_grows_in_parts_and_predicts_the_mean_of_all_trees(spark):
+    df = _planted(spark)
+    fitted = model.fit_forest(df, ["noise", "signal"], {"numTrees": 60, "maxDepth": 3})
+    parts = [s for s in fitted.stages if hasattr(s, "trees")]
+    assert [p.getNumTrees for p in parts] == [20, 20, 20]
+    assert len({p.trees[0].toDebugString.split("\n", 1)[1] for p in parts}) == 3
+    row = fitted.transform(df.where("id = 7")).first()
+    trees = [tree.predict(row["features"]) for p in parts for tree in p.trees]
+    assert abs(row["prediction"] - sum(trees) / 60) < 1e-6
+    assert not [c for c in fitted.transform(df).columns if c.startswith("_")]
