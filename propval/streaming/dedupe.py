@@ -39,17 +39,14 @@ def text_bucket(buckets: int) -> F.Column:
 
 def reduce_postings(df: DataFrame) -> DataFrame:
     """One row per (start_date, end_date, title, description): the latest by (start_date, id)."""
-    cols = df.columns
-    return (
-        df.groupBy(*POSTING_KEYS)
-        .agg(F.max_by(F.struct(*cols), F.struct("start_date", "id")).alias("_r"))
-        .select("_r.*")
-    )
+    others = [c for c in df.columns if c not in POSTING_KEYS]
+    latest = df.groupBy(*POSTING_KEYS).agg(F.max_by(F.struct(*others), "id").alias("_r"))
+    return latest.select(*POSTING_KEYS, "_r.*").select(*df.columns)
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
-    """Replace only the partitions present in ``df``; one file per partition value."""
-    df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    """Replace only the partitions present in ``df``, whose rows are dealt by ``partition_by`` already."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 class DedupeSink:
@@ -70,13 +67,15 @@ class DedupeSink:
         if not touched:
             reduced.unpersist()
             return
-        _overwrite_partitions(reduced, self.log_path, ("bucket", "batch_id"))
+        _overwrite_partitions(reduced.repartition("bucket", "batch_id"), self.log_path, ("bucket", "batch_id"))
         reduced.unpersist()
         log = spark.read.schema(_log_schema()).parquet(self.log_path).where(F.col("bucket").isin(touched))
-        survivors = dedupe_postings(log.select(*POSTING_COLUMNS)).select(*RESULT_COLUMNS)
+        # Dealt by bucket once, texts are compared and written where they are.
+        dealt = log.select(*POSTING_COLUMNS, "bucket").repartition("bucket")
+        survivors = dedupe_postings(dealt, dealt_by=("bucket",)).select(*RESULT_COLUMNS, "bucket")
         # A row without an id keeps every touched bucket in the write, so one that lost its last text is cleared.
         markers = spark.createDataFrame([(b,) for b in touched], "bucket int")
-        rows = survivors.withColumn("bucket", text_bucket(self.buckets)).unionByName(markers, allowMissingColumns=True)
+        rows = survivors.unionByName(markers, allowMissingColumns=True)
         _overwrite_partitions(rows, self.result_path, ("bucket",))
 
 
