@@ -1,9 +1,9 @@
 """Exact k-nearest-neighbour search on a grid, neighbour relabelling and local outlier factor.
 
 The search never forms all pairs.  Points are hashed to grid cells of width
-``w``; each query is joined with the points of its 3^D neighbouring cells and
-keeps its k best candidates (``row_number() <= k``, which Spark turns into a
-group limit before the shuffle).  A query is final once its k-th candidate
+``w``; each point is sent to its 3^D neighbouring cells, where each query of a
+cell keeps its k best candidates.  All candidates of a query meet in its own
+cell, so no candidate is shuffled again.  A query is final once its k-th candidate
 lies within ``w``: every point within ``w`` of it is in those cells, so no
 better neighbour can exist.  Unresolved queries retry with ``2w`` until the
 width covers the whole extent.  Dense areas resolve at fine widths, sparse
@@ -68,23 +68,24 @@ def knn(
     w = max(start_width, 1e-12)
     offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=len(dims))])
     d2 = sum(((F.col(c) - F.col(d)) ** 2 for c, d in zip(qcols, dims)), F.lit(0.0))
-    rank_w = Window.partitionBy(*qcols).orderBy("_d2", *order)
+    cell_cols = [f"_c{i}" for i in range(len(dims))]
+    # The cell is a function of the position; naming it tells Spark that the join has dealt the rows already.
+    rank_w = Window.partitionBy(*cell_cols, *qcols).orderBy("_d2", *order)
     pending = q
     done = []
     while True:
         final = w >= span
-        cells = [F.floor(F.col(d) / F.lit(w)) for d in dims]
-        pc = p.withColumns({f"_c{i}": c for i, c in enumerate(cells)})
-        qc = pending.withColumn("_off", F.explode(offsets)).withColumns(
-            {f"_c{i}": F.floor(F.col(c) / F.lit(w)) + F.col("_off")[i] for i, c in enumerate(qcols)}
+        qc = pending.withColumns({c: F.floor(F.col(q) / F.lit(w)) for c, q in zip(cell_cols, qcols)})
+        pc = p.withColumn("_off", F.explode(offsets)).withColumns(
+            {c: F.floor(F.col(d) / F.lit(w)) + F.col("_off")[i] for i, (c, d) in enumerate(zip(cell_cols, dims))}
         ).drop("_off")
-        cand = qc.join(pc, [f"_c{i}" for i in range(len(dims))]).drop(*[f"_c{i}" for i in range(len(dims))])
+        cand = qc.join(pc, cell_cols)
         if exclude_self:
             same = F.lit(True)
             for c, d in zip(qcols, dims):
                 same = same & (F.col(c) == F.col(d))
             cand = cand.where(~same)
-        top = cand.withColumn("_d2", d2).withColumn("_rank", F.row_number().over(rank_w)).where(F.col("_rank") <= k)
+        top = cand.withColumn("_d2", d2).withColumn("_rank", F.row_number().over(rank_w)).where(F.col("_rank") <= k).drop(*cell_cols)
         if final:
             done.append(top)
             break
