@@ -15,7 +15,7 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propval.operators.geo import in_city
@@ -133,6 +133,12 @@ def knn_relabel(df: DataFrame, k: int = 7, zone: str = "l3") -> DataFrame:
     )
 
 
+def _mean(column: str) -> Column:
+    """Mean of up to ``max_k`` neighbours that is the same in whatever order they come, so that ties stay ties."""
+    values = F.array_sort(F.collect_list(column))
+    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x) / F.size(values)
+
+
 def local_outlier_factor(df: DataFrame, columns=("rooms", "bedrooms", "bathrooms"), share: float = 0.05, max_k: int = 1000) -> DataFrame:
     """LOF (Breunig et al., 2000) of each distinct complete point, with percentile ranks.
 
@@ -153,9 +159,9 @@ def local_outlier_factor(df: DataFrame, columns=("rooms", "bedrooms", "bathrooms
     kdist = nb.groupBy(*qcols).agg(F.max("_d").alias("_kd"))
     kd_of_p = kdist.select(*[F.col(q).alias(c) for q, c in zip(qcols, cols)], F.col("_kd").alias("_pkd"))
     reach = nb.join(kd_of_p, cols).withColumn("_reach", F.greatest("_pkd", "_d"))
-    lrd = reach.groupBy(*qcols).agg((1.0 / F.avg("_reach")).alias("_lrd"))
+    lrd = reach.groupBy(*qcols).agg((1.0 / _mean("_reach")).alias("_lrd"))
     lrd_of_p = lrd.select(*[F.col(q).alias(c) for q, c in zip(qcols, cols)], F.col("_lrd").alias("_plrd"))
-    ratio = nb.join(lrd_of_p, cols).groupBy(*qcols).agg(F.avg("_plrd").alias("_mean_plrd"))
+    ratio = nb.join(lrd_of_p, cols).groupBy(*qcols).agg(_mean("_plrd").alias("_mean_plrd"))
     lof = ratio.join(lrd, qcols).select(
         *[F.col(q).alias(c) for q, c in zip(qcols, cols)], (F.col("_mean_plrd") / F.col("_lrd")).alias("lof")
     )
