@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from propval.operators import model
@@ -111,3 +112,11 @@ def test_large_forest_grows_in_parts_and_predicts_the_mean_of_all_trees(spark):
     trees = [tree.predict(row["features"]) for p in parts for tree in p.trees]
     assert abs(row["prediction"] - sum(trees) / 60) < 1e-6
     assert not [c for c in fitted.transform(df).columns if c.startswith("_")]
+
+
+def test_fits_keep_the_node_of_each_row_and_grow_the_same_trees(spark):
+    rows = VectorAssembler(inputCols=["noise", "signal"], outputCol="features").transform(_planted(spark).coalesce(1))
+    forest = model.forest({"numTrees": 3, "maxDepth": 6})
+    assert forest.getCacheNodeIds()
+    kept, searched = (forest.copy({forest.cacheNodeIds: on}).fit(rows) for on in (True, False))
+    assert [t.toDebugString.split("\n", 1)[1] for t in kept.trees] == [t.toDebugString.split("\n", 1)[1] for t in searched.trees]
