@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from propval.operators import model
@@ -120,3 +121,13 @@ def test_fits_keep_the_node_of_each_row_and_grow_the_same_trees(spark):
     assert forest.getCacheNodeIds()
     kept, searched = (forest.copy({forest.cacheNodeIds: on}).fit(rows) for on in (True, False))
     assert [t.toDebugString.split("\n", 1)[1] for t in kept.trees] == [t.toDebugString.split("\n", 1)[1] for t in searched.trees]
+
+
+def test_forest_reads_like_rows_one_after_the_other(spark, monkeypatch):
+    read, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows: read.append(rows) or fit(self, rows))
+    model.fit_forest(_planted(spark), ["noise", "signal"], {"numTrees": 2, "maxDepth": 6})
+    rows = read[-1].collect()
+    steps = [abs(a["features"][1] - b["features"][1]) for a, b in zip(rows, rows[1:])]
+    # Signals from 0 to 100 in random order are 33 apart on average.
+    assert len(rows) == 600 and sum(steps) / len(steps) < 5
