@@ -53,8 +53,9 @@ def knn(
     """
     dims = list(dims)
     qcols = [f"q_{d}" for d in dims]
-    q = queries.select(*[F.col(d).alias(f"q_{d}") for d in dims]).na.drop().distinct()
-    p = points.na.drop(subset=dims)
+    # Every pass reads both again.
+    q = cut_lineage(queries.select(*[F.col(d).alias(f"q_{d}") for d in dims]).na.drop().distinct())
+    p = cut_lineage(points.na.drop(subset=dims))
     if k <= 0:
         return p.limit(0).select(*[F.lit(None).cast("double").alias(c) for c in qcols], *p.columns,
                                  F.lit(None).cast("double").alias("_d2"), F.lit(None).cast("int").alias("_rank"))
@@ -71,14 +72,22 @@ def knn(
     cell_cols = [f"_c{i}" for i in range(len(dims))]
     # The cell is a function of the position; naming it tells Spark that the join has dealt the rows already.
     rank_w = Window.partitionBy(*cell_cols, *qcols).orderBy("_d2", *order)
+
+    def to_neighbours(df: DataFrame) -> DataFrame:
+        moved = {c: F.col(c) + F.col("_off")[i] for i, c in enumerate(cell_cols)}
+        return df.withColumn("_off", F.explode(offsets)).withColumns(moved).drop("_off")
+
     pending = q
     done = []
     while True:
         final = w >= span
         qc = pending.withColumns({c: F.floor(F.col(q) / F.lit(w)) for c, q in zip(cell_cols, qcols)})
-        pc = p.withColumn("_off", F.explode(offsets)).withColumns(
-            {c: F.floor(F.col(d) / F.lit(w)) + F.col("_off")[i] for i, (c, d) in enumerate(zip(cell_cols, dims))}
-        ).drop("_off")
+        near = p.withColumns({c: F.floor(F.col(d) / F.lit(w)) for c, d in zip(cell_cols, dims)})
+        if done:
+            # Points far from every unresolved query need not be sent to their neighbouring cells.
+            around = to_neighbours(qc.select(*cell_cols).distinct()).distinct()
+            near = near.join(around, cell_cols, "left_semi")
+        pc = to_neighbours(near)
         cand = qc.join(pc, cell_cols)
         if exclude_self:
             same = F.lit(True)

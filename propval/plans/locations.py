@@ -7,16 +7,14 @@ from pyspark.sql import DataFrame
 from propval.operators.clean import require_complete, swap_coordinates
 from propval.operators.geo import repair_coordinates
 from propval.operators.neighbors import knn_relabel
-from propval.session import cut_lineage
 
 
 def repair_locations(df: DataFrame, drop_incomplete: bool = True, k: int = 7) -> DataFrame:
     """Unswap, NULL and refill out-of-box coordinates from zone centroids, relabel by k-NN.
 
     Train tables (``drop_incomplete``) then drop rows without a full location.
-    The repaired positions are checkpointed before the neighbour search, which
-    reads them several times.
+    The neighbour search reads positions and labels alone, so whole rows with their
+    texts are moved only once, to meet their new labels.
     """
-    fixed = cut_lineage(repair_coordinates(swap_coordinates(df)))
-    relabelled = knn_relabel(fixed, k)
+    relabelled = knn_relabel(repair_coordinates(swap_coordinates(df)), k)
     return require_complete(relabelled, ["lat", "lon", "l3"]) if drop_incomplete else relabelled

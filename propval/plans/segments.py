@@ -41,8 +41,9 @@ def _prepare(train: DataFrame, score: DataFrame, patch_table: DataFrame) -> tupl
     """Scope, fixed-rate conversion, location repair, type indicators, patches, invalid values."""
     train = _without_texts(currency.convert_fixed_rate(clean.filter_market(train)))
     score = _without_texts(clean.drop_scope_columns(score).drop("currency").withColumn("was_converted", F.lit(False)))
-    train = repair_locations(clean.recode_ph(train, "Casa"), drop_incomplete=True)
-    score = repair_locations(clean.recode_ph(score, "Casa"), drop_incomplete=False)
+    # Reading texts is costly, and the location repair reads its input several times.
+    train = repair_locations(cut_lineage(clean.recode_ph(train, "Casa")), drop_incomplete=True)
+    score = repair_locations(cut_lineage(clean.recode_ph(score, "Casa")), drop_incomplete=False)
     train = patches.apply_patches(_typed(train), patch_table, "train")
     score = patches.apply_patches(_typed(score), patches.without_loss(patch_table), "score")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from propval.operators.dedupe import dedupe_postings
 from propval.operators.neighbors import knn
+from propval.plans.locations import repair_locations
 from propval.sources.schema import LISTING_SCHEMA
 from propval.sources.tables import load_listings
 
@@ -55,3 +56,16 @@ def test_postings_dealt_by_bucket_stay_in_their_partitions(spark, capsys):
     found = dedupe_postings(df.repartition("bucket"), dealt_by=("bucket",))
     assert _plan(found, capsys).count("Exchange") == 1
     assert sorted(tuple(r) for r in found.collect()) == sorted(tuple(r) for r in dedupe_postings(df).collect())
+
+
+def test_location_repair_checkpoints_positions_but_no_texts(spark, monkeypatch):
+    # Made-up adverts with swapped coordinates: two close groups far apart and one unlabelled advert near the second.
+    rows = [(i, -58.40 - i % 4 * 1e-5, -34.60 - i % 3 * 1e-5, "a", "text") for i in range(12)]
+    rows += [(i, -58.50 - i % 4 * 1e-5, -34.55 - i % 3 * 1e-5, "b", "text") for i in range(12, 24)]
+    df = spark.createDataFrame([*rows, (24, -58.49, -34.56, None, "text")], "id long, lat double, lon double, l3 string, description string")
+    kept, frame = [], type(df)
+    save = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a, **b: kept.append(self.columns) or save(self, *a, **b))
+    found = {r["id"]: (r["l3"], r["description"]) for r in repair_locations(df).collect()}
+    assert found == {i: ("a" if i < 12 else "b", "text") for i in range(25)}
+    assert kept and not [columns for columns in kept if "description" in columns]
